@@ -12,10 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.functions import CUTOFF
+from lakestar.functions import CUTOFF, to_day, whole_number
+from lakestar.operators.conform import join_lookup
+from lakestar.operators.temporal import point_in_time_keys
 from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
-from lakestar.plans import reports
+from lakestar.plans import quality, reports
+from lakestar.sources.tables import SOURCE_TABLES, Sources, distinct_rows
 from lakestar.plans.warehouse import SalesWarehouse
 
 # Days used when a query is run without its day parameter.
@@ -75,7 +78,6 @@ def scd2_suppliers(spark, root):
 
 def max_surrogate_key(spark, root, day: dt.date = CUSTOMER_LOAD_DAY):
     """Highest key issued before ``day`` in each dimension: its count of earlier records."""
-    from lakestar.sources.tables import distinct_rows
     w = _wh(spark, root)
     out = None
     for name, table in (("customers", "customer_records"), ("suppliers", "supplier_records")):
@@ -118,8 +120,6 @@ def geography_as_of(spark, root, day: dt.date = REPORTING_DAY):
 
 def current_customers_latest_geography(spark, root):
     """Current customer records with lookup names and the newest known geography."""
-    from lakestar.functions import to_day, whole_number
-    from lakestar.operators.conform import join_lookup
     w = _wh(spark, root)
     cur = dims.latest_records(w.sources, "customer_records").select(
         "customer_id", "customer_name", "customer_category_id",
@@ -182,7 +182,6 @@ def sales_star(spark, root):
 
 
 def customer_version_at_order(spark, root):
-    from lakestar.operators.temporal import point_in_time_keys
     w = _wh(spark, root)
     orders = w.sources["sales_orders"].select("order_id", "customer_id", "order_date")
     keys = point_in_time_keys(orders.select("customer_id", "order_date").distinct(),
@@ -283,3 +282,61 @@ def approx_distinct_customers_by_month(spark, root):
 
 def approx_line_value_quantiles(spark, root):
     return reports.approx_line_value_quantiles(sales_star(spark, root))
+
+
+# -- data quality -------------------------------------------------------------
+def _sources(spark, root):
+    return Sources(spark, root)
+
+
+def validate_customer_records(spark, root):
+    return quality.validate_customer_records(_sources(spark, root))
+
+
+def validate_supplier_records(spark, root):
+    return quality.validate_supplier_records(_sources(spark, root))
+
+
+def validate_order_lines(spark, root):
+    return quality.validate_order_lines(_sources(spark, root))
+
+
+def lines_in_other_folder(spark, root):
+    return quality.lines_in_other_folder(_sources(spark, root))
+
+
+def repeated_row_counts(spark, root):
+    return quality.repeated_row_counts(_sources(spark, root), SOURCE_TABLES)
+
+
+def empty_version_intervals(spark, root):
+    w = _wh(spark, root)
+    return quality.empty_version_intervals(w.customers_scd, w.suppliers_scd)
+
+
+def late_landed_versions(spark, root):
+    return quality.late_landed_versions(_sources(spark, root))
+
+
+def unchanged_versions(spark, root):
+    return quality.unchanged_versions(_sources(spark, root))
+
+
+def unknown_references(spark, root):
+    return quality.unknown_references(_sources(spark, root))
+
+
+def count_after_cutoff(spark, root):
+    return quality.count_after_cutoff(_sources(spark, root))
+
+
+def distinct_change_dates(spark, root):
+    return quality.distinct_change_dates(_sources(spark, root))
+
+
+def clean_stock_item_names(spark, root):
+    return quality.clean_stock_item_names(_sources(spark, root))
+
+
+def credit_limit_changes(spark, root):
+    return quality.credit_limit_changes(_sources(spark, root))
