@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.operators.sizing import broadcast_if_small
+from lakestar.operators.sizing import broadcast_when
 from lakestar.operators.temporal import as_of_history, join_as_of
 from lakestar.sources.tables import distinct_rows, load_date
 
 
-def lookup_table(lookup_codes: DataFrame, lookup: str, id_name: str, label_name: str) -> DataFrame:
-    """``(id_name, label_name)`` pairs of one lookup of lookup_codes, names as stored."""
+def lookup_table(lookup_codes: DataFrame, lookup: str, id_name: str, label_name: str,
+                 source_rows: int) -> DataFrame:
+    """``(id_name, label_name)`` pairs of one lookup of lookup_codes, names as stored.
+
+    ``source_rows`` is the row count of lookup_codes, which bounds the pairs.
+    """
     rows = (lookup_codes.where(F.col("lookup") == lookup)
             .select(F.col("code_id").alias(id_name), F.col("code_name").alias(label_name))
             .dropDuplicates([id_name]))
-    return broadcast_if_small(rows)
+    return broadcast_when(rows, source_rows)
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, key: Column | str, id_name: str) -> DataFrame:
@@ -24,21 +28,23 @@ def join_lookup(df: DataFrame, lookup: DataFrame, key: Column | str, id_name: st
     return df.join(lookup, k == lookup[id_name], "left").drop(lookup[id_name])
 
 
-def geography_histories(cities: DataFrame, states: DataFrame, countries: DataFrame) -> dict:
+def geography_histories(sources) -> dict:
     """Per-table timelines of what was known on each load day (see ``as_of_history``).
 
-    The three tables are small and fixed in size, so each timeline is broadcast
-    after a row-count check.
+    A timeline has at most one row per source row, so each is broadcast when
+    its source table's row count is under the broadcast limit (geography is
+    small and does not grow with the sales data).
     """
-    def hist(df, table, id_col, cols):
-        rows = distinct_rows(df, table).withColumn("_loaded", load_date())
-        return broadcast_if_small(as_of_history(rows, id_col, "_loaded", "valid_from", cols))
+    def hist(table, id_col, cols):
+        rows = distinct_rows(sources[table], table).withColumn("_loaded", load_date())
+        timeline = as_of_history(rows, id_col, "_loaded", "valid_from", cols)
+        return broadcast_when(timeline, sources.row_count(table))
 
     return {
-        "city": hist(cities, "cities", "city_id", ["city_name", "state_province_id"]),
-        "state": hist(states, "state_provinces", "state_province_id",
+        "city": hist("cities", "city_id", ["city_name", "state_province_id"]),
+        "state": hist("state_provinces", "state_province_id",
                       ["state_province_name", "sales_territory", "country_id"]),
-        "country": hist(countries, "countries", "country_id",
+        "country": hist("countries", "country_id",
                         ["country_name", "continent", "region", "subregion"]),
     }
 
@@ -60,10 +66,9 @@ def attach_geography(df: DataFrame, histories: dict, city_key: str, at: Column,
     return out.drop("state_province_id")
 
 
-def latest_geography(cities: DataFrame, states: DataFrame, countries: DataFrame,
-                     known_by: Column | None = None) -> DataFrame:
+def latest_geography(sources, known_by: Column | None = None) -> DataFrame:
     """One row per city with its names as known on a day (all loads when ``known_by`` is None)."""
-    hist = geography_histories(cities, states, countries)
+    hist = geography_histories(sources)
     at = known_by if known_by is not None else F.lit("9999-12-31").cast("date")
     base = hist["city"].where(at.between(F.col("known_from"), F.col("known_to"))).select("city_id")
     return attach_geography(base, hist, "city_id", at)

@@ -52,13 +52,19 @@ def _range_index(df: DataFrame, order_cols: list[str], boundaries: list) -> Colu
 
 def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str,
                       offset: int = 0,
-                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                      at_most: int | None = None) -> DataFrame:
     """Add ``key_col`` = offset + position (1-based) of each row in ``order_cols`` order.
 
     ``order_cols`` must be non-null and must order the rows totally, or keys of
-    tied rows are arbitrary.  Two small actions run at once: a count and, for
-    inputs above ``rows_per_range``, a sample that places range boundaries.
+    tied rows are arbitrary.  ``at_most`` is a known upper bound on the rows
+    (such as the source table's row count); when it fits one range, the rows
+    are numbered by one window task with no extra pass.  Otherwise two small
+    actions run first: a count and a sample that places range boundaries.
     """
+    if at_most is not None and at_most <= rows_per_range:
+        whole = Window.orderBy(*order_cols)
+        return df.withColumn(key_col, (F.lit(offset) + F.row_number().over(whole)).cast("long"))
     n = df.count()
     ranges = max(1, math.ceil(n / rows_per_range))
     boundaries: list = []

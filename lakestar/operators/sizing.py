@@ -18,3 +18,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_when(df: DataFrame, source_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when the table it is derived from has at most ``max_rows`` rows.
+
+    ``df`` must not hold more rows than that table (a filter, projection,
+    de-duplication or per-key timeline of it), so the source count bounds it.
+    """
+    return F.broadcast(df) if source_rows <= max_rows else df

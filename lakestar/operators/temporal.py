@@ -110,29 +110,31 @@ def point_in_time_keys(queries: DataFrame, versions: DataFrame, id_col: str, at_
             .where(F.col("_tag") == 1)
             .select(id_col, F.col("_t").alias(at_col), "_known", "_c"))
 
-    visible = F.col("_c").isNull() | (F.col("_c.load_date") <= F.col("_known"))
-    done = cand.where(visible).select(id_col, at_col, "_known",
-                                      F.col("_c.key").alias(key_col))
     if known_col is None:
-        return done.drop("_known")
+        return cand.select(id_col, at_col, F.col("_c.key").alias(key_col))
 
+    # Candidates are materialised once: both the resolved rows and the rare
+    # pending ones are read from the checkpoint.
+    if checkpoint:
+        cand = cand.checkpoint(eager=True)
+    visible = F.col("_c").isNull() | (F.col("_c.load_date") <= F.col("_known"))
+    parts = [cand.where(visible).select(id_col, at_col, "_known",
+                                        F.col("_c.key").alias(key_col))]
     # Rare case: the latest version by date had not been loaded yet when the
     # fact was.  Walk back one version at a time (an equi-join on the unique
     # (id, seq)) until a loaded version or the start of the history.
-    parts = [done]
     pending = cand.where(~visible).select(id_col, at_col, "_known",
                                           (F.col("_c.seq") - 1).alias("_seq"))
-    if checkpoint:
-        pending = pending.checkpoint(eager=True)
     steps = v.select(id_col, "_seq", F.col("load_date").alias("_ld"), F.col(key_col).alias("_k"))
     while not pending.isEmpty():
         step = pending.join(steps, [id_col, "_seq"], "left")
+        if checkpoint:
+            step = step.checkpoint(eager=True)
         stop = (F.col("_seq") < 1) | (F.col("_ld") <= F.col("_known"))
         parts.append(step.where(stop).select(
             id_col, at_col, "_known", F.when(F.col("_seq") >= 1, F.col("_k")).alias(key_col)))
         pending = step.where(~stop).select(id_col, at_col, "_known",
                                            (F.col("_seq") - 1).alias("_seq"))
-        pending = pending.checkpoint(eager=True) if checkpoint else pending.cache()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -58,12 +58,12 @@ class Dimensions:
     @property
     def geography(self) -> dict:
         if self._geo is None:
-            s = self.sources
-            self._geo = geography_histories(s["cities"], s["state_provinces"], s["countries"])
+            self._geo = geography_histories(self.sources)
         return self._geo
 
     def lookup(self, name: str, id_name: str, label: str) -> DataFrame:
-        return lookup_table(self.sources["lookup_codes"], name, id_name, label)
+        return lookup_table(self.sources["lookup_codes"], name, id_name, label,
+                            self.sources.row_count("lookup_codes"))
 
     def records(self, table: str, where: Column | None = None) -> DataFrame:
         """Distinct rows of a versioned source with their load date."""
@@ -94,7 +94,8 @@ class Dimensions:
         """Keyed customer versions of the selected records (keys from ``offset`` + 1)."""
         conformed = self.conform_customers(self.records("customer_records", where))
         return assign_dense_keys(conformed, ["load_date", "customer_id", "valid_from"],
-                                 "customer_key", offset)
+                                 "customer_key", offset,
+                                 at_most=self.sources.row_count("customer_records"))
 
     def customers_all(self) -> DataFrame:
         return self.customer_versions()
@@ -124,7 +125,8 @@ class Dimensions:
     def supplier_versions(self, where: Column | None = None, offset: int = 0) -> DataFrame:
         conformed = self.conform_suppliers(self.records("supplier_records", where))
         return assign_dense_keys(conformed, ["load_date", "supplier_id", "valid_from"],
-                                 "supplier_key", offset)
+                                 "supplier_key", offset,
+                                 at_most=self.sources.row_count("supplier_records"))
 
     def suppliers_all(self) -> DataFrame:
         return self.supplier_versions()
@@ -156,7 +158,8 @@ class Dimensions:
                          "outer_package_id", "_pt")
         df = df.join(self.initial_supplier_names(), "supplier_id", "left")
         df = df.withColumn("valid_from_date", F.lit(STOCK_ITEM_VALID_FROM))
-        keyed = assign_dense_keys(df, ["stock_item_id"], "stock_item_key")
+        keyed = assign_dense_keys(df, ["stock_item_id"], "stock_item_key",
+                                  at_most=self.sources.row_count("stock_items"))
         return keyed.select(*STOCK_ITEM_COLUMNS, "supplier_id")
 
     def dates(self) -> DataFrame:
@@ -207,8 +210,7 @@ def latest_records(sources: Sources, table: str) -> DataFrame:
 
 def geography_as_of(sources: Sources, day: dt.date) -> DataFrame:
     """City, state and country names known on ``day`` (initial export only before the feed)."""
-    hist = geography_histories(sources["cities"], sources["state_provinces"],
-                               sources["countries"])
+    hist = geography_histories(sources)
     at = F.lit(day)
     cities = hist["city"].where(at.between(F.col("known_from"), F.col("known_to"))).select(
         "city_id")

@@ -31,34 +31,52 @@ FACT_COLUMNS = [
 VERSION_COLUMNS = ["valid_from", "valid_from_date", "load_date"]
 
 
-def matched_lines(sources: Sources, line_where: Column | None = None,
-                  order_where: Column | None = None, same_folder: bool = True) -> DataFrame:
-    """Distinct order lines joined to their order.
+def _folder_range(first: dt.date | None, last: dt.date | None) -> Column:
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (F.col("folder_date") >= F.lit(first))
+    if last is not None:
+        cond = cond & (F.col("folder_date") <= F.lit(last))
+    return cond
+
+
+def order_rows(sources: Sources, where: Column | None = None) -> DataFrame:
+    """Orders with the columns the facts need; the folder becomes sales_order_path_date."""
+    orders = sources["sales_orders"]
+    if where is not None:
+        orders = orders.where(where)
+    return orders.select("order_id", "customer_id", "order_date",
+                         F.col("folder_date").alias("sales_order_path_date"))
+
+
+def join_lines(sources: Sources, orders: DataFrame, line_where: Column | None = None,
+               same_folder: bool = True) -> DataFrame:
+    """Distinct order lines joined to their (keyed) order rows.
 
     With ``same_folder`` the order must sit in the line's folder; otherwise any
-    order with the line's order_id matches.  Returns the line measures plus the
-    order's customer_id, order_date and folder (``sales_order_path_date``).
+    order with the line's order_id matches.  One hash partitioning of the
+    lines on the join keys serves both the de-duplication and the join.
     """
     lines = sources["sales_order_lines"]
     if line_where is not None:
         lines = lines.where(line_where)
-    orders = sources["sales_orders"]
-    if order_where is not None:
-        orders = orders.where(order_where)
-    lines = lines.select("order_line_id", "order_id", "stock_item_id", "quantity",
-                         "unit_price", F.col("folder_date").alias("_line_folder"))
-    orders = orders.select(F.col("order_id").alias("_order_id"), "customer_id", "order_date",
-                           F.col("folder_date").alias("sales_order_path_date"))
+    lines = lines.select("order_line_id", F.col("order_id").alias("_oid"), "stock_item_id",
+                         "quantity", "unit_price", F.col("folder_date").alias("_line_folder"))
     if same_folder:
-        # One shuffle serves the de-duplication and the join.
-        lines = (lines.repartition("order_id", "_line_folder")
-                 .dropDuplicates(["order_id", "_line_folder", "order_line_id"]))
-        cond = [lines["order_id"] == orders["_order_id"],
+        lines = (lines.repartition("_oid", "_line_folder")
+                 .dropDuplicates(["_oid", "_line_folder", "order_line_id"]))
+        cond = [lines["_oid"] == orders["order_id"],
                 lines["_line_folder"] == orders["sales_order_path_date"]]
     else:
-        lines = lines.repartition("order_id").dropDuplicates(["order_id", "order_line_id"])
-        cond = [lines["order_id"] == orders["_order_id"]]
-    return lines.join(orders, cond, "inner").drop("_order_id", "_line_folder")
+        lines = lines.repartition("_oid").dropDuplicates(["_oid", "order_line_id"])
+        cond = [lines["_oid"] == orders["order_id"]]
+    return lines.join(orders, cond, "inner").drop("_oid", "_line_folder")
+
+
+def matched_lines(sources: Sources, line_where: Column | None = None,
+                  order_where: Column | None = None, same_folder: bool = True) -> DataFrame:
+    """Distinct order lines joined to their order (customer_id, order_date, folder)."""
+    return join_lines(sources, order_rows(sources, order_where), line_where, same_folder)
 
 
 def initial_keys(versions: DataFrame, id_col: str, key_col: str) -> DataFrame:
@@ -67,49 +85,54 @@ def initial_keys(versions: DataFrame, id_col: str, key_col: str) -> DataFrame:
     return latest_per_key(initial, [id_col], [F.col("valid_from").desc()]).select(id_col, key_col)
 
 
-def historical_facts(lines: DataFrame, customers: DataFrame, suppliers: DataFrame,
-                     items: DataFrame) -> DataFrame:
+def _item_keys(items: DataFrame) -> DataFrame:
+    return items.select("stock_item_id", "stock_item_key", "supplier_id")
+
+
+def historical_facts(sources: Sources, orders: DataFrame, customers: DataFrame,
+                     suppliers: DataFrame, items: DataFrame, line_where: Column | None = None,
+                     same_folder: bool = True) -> DataFrame:
     """Facts keyed by initial-export records, whatever the order date.
 
     ``items`` has stock_item_id, stock_item_key and supplier_id.
     """
     cust = initial_keys(customers, "customer_id", "customer_key")
     supp = initial_keys(suppliers, "supplier_id", "supplier_key")
-    item_keys = (items.select("stock_item_id", "stock_item_key", "supplier_id")
-                 .join(supp, "supplier_id", "left").drop("supplier_id"))
-    out = (lines.join(cust, "customer_id", "left")
-           .join(item_keys, "stock_item_id", "left"))
+    keyed_orders = orders.join(cust, "customer_id", "left")
+    item_keys = _item_keys(items).join(supp, "supplier_id", "left").drop("supplier_id")
+    out = join_lines(sources, keyed_orders, line_where, same_folder).join(
+        item_keys, "stock_item_id", "left")
     return out.withColumn("order_date_key", date_key("order_date")).select(*FACT_COLUMNS)
 
 
-def point_in_time_facts(lines: DataFrame, customers: DataFrame, suppliers: DataFrame,
-                        items: DataFrame, known_by_folder: bool = True) -> DataFrame:
+def point_in_time_facts(sources: Sources, orders: DataFrame, customers: DataFrame,
+                        suppliers: DataFrame, items: DataFrame,
+                        line_where: Column | None = None,
+                        known_by_folder: bool = True) -> DataFrame:
     """Facts keyed by the versions valid on the order date.
 
     With ``known_by_folder`` a version counts for a line only if it was loaded
     on or before the line's folder day (what a daily load could see); without
-    it the final histories are used (a restatement).
+    it the final histories are used (a restatement).  Customer keys are
+    resolved per distinct (customer, order date, folder) of the orders, and
+    supplier keys per distinct (supplier, order date, folder) of the lines.
     """
     known = "sales_order_path_date" if known_by_folder else None
     q_cols = ["customer_id", "order_date"] + ([known] if known else [])
-    cust_keys = point_in_time_keys(lines.select(*q_cols).distinct(),
+    cust_keys = point_in_time_keys(orders.select(*q_cols).distinct(),
                                    customers.select("customer_id", "customer_key",
                                                     *VERSION_COLUMNS),
                                    "customer_id", "order_date", known, "customer_key")
-    with_cust = lines.join(cust_keys, q_cols, "left")
-
-    day_cols = ["stock_item_id", "order_date"] + ([known] if known else [])
-    item_days = (lines.select(*day_cols).distinct()
-                 .join(items.select("stock_item_id", "stock_item_key", "supplier_id"),
-                       "stock_item_id", "left"))
+    keyed_orders = orders.join(cust_keys, q_cols, "left")
+    lines = join_lines(sources, keyed_orders, line_where).join(
+        _item_keys(items), "stock_item_id", "left")
     s_cols = ["supplier_id", "order_date"] + ([known] if known else [])
-    supp_keys = point_in_time_keys(item_days.where(F.col("supplier_id").isNotNull())
+    supp_keys = point_in_time_keys(lines.where(F.col("supplier_id").isNotNull())
                                    .select(*s_cols).distinct(),
                                    suppliers.select("supplier_id", "supplier_key",
                                                     *VERSION_COLUMNS),
                                    "supplier_id", "order_date", known, "supplier_key")
-    item_day_keys = item_days.join(supp_keys, s_cols, "left").drop("supplier_id")
-    out = with_cust.join(item_day_keys, day_cols, "left")
+    out = lines.join(supp_keys, s_cols, "left")
     return out.withColumn("order_date_key", date_key("order_date")).select(*FACT_COLUMNS)
 
 
@@ -122,19 +145,16 @@ def fact_sales(sources: Sources, customers: DataFrame, suppliers: DataFrame,
     ``customers`` / ``suppliers`` are keyed versions with valid_from,
     valid_from_date and load_date.
     """
-    cond = F.lit(True)
-    if first is not None:
-        cond = cond & (F.col("folder_date") >= F.lit(first))
-    if last is not None:
-        cond = cond & (F.col("folder_date") <= F.lit(last))
-    lines = matched_lines(sources, cond, cond)
     parts = []
     if first is None or first <= cutoff:
-        hist = lines.where(F.col("sales_order_path_date") <= F.lit(cutoff))
-        parts.append(historical_facts(hist, customers, suppliers, items))
+        hist = _folder_range(first, min(last, cutoff) if last else cutoff)
+        parts.append(historical_facts(sources, order_rows(sources, hist), customers, suppliers,
+                                      items, hist))
     if last is None or last > cutoff:
-        pit = lines.where(F.col("sales_order_path_date") > F.lit(cutoff))
-        parts.append(point_in_time_facts(pit, customers, suppliers, items))
+        lo = max(first, cutoff + dt.timedelta(days=1)) if first else cutoff + dt.timedelta(days=1)
+        pit = _folder_range(lo, last)
+        parts.append(point_in_time_facts(sources, order_rows(sources, pit), customers,
+                                         suppliers, items, pit))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -144,9 +164,8 @@ def fact_sales(sources: Sources, customers: DataFrame, suppliers: DataFrame,
 def fact_sales_initial(sources: Sources, customers: DataFrame, suppliers: DataFrame,
                        items: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     """One-shot historical fact: every line whose order folder is on or before the cutoff."""
-    lines = matched_lines(sources, order_where=F.col("folder_date") <= F.lit(cutoff),
-                          same_folder=False)
-    return historical_facts(lines, customers, suppliers, items)
+    orders = order_rows(sources, F.col("folder_date") <= F.lit(cutoff))
+    return historical_facts(sources, orders, customers, suppliers, items, same_folder=False)
 
 
 def restated_facts(sources: Sources, customers: DataFrame, suppliers: DataFrame,
@@ -156,7 +175,7 @@ def restated_facts(sources: Sources, customers: DataFrame, suppliers: DataFrame,
     Unlike the loaded facts, versions that landed after a folder was loaded
     count too, for historical folders as well.
     """
-    return point_in_time_facts(matched_lines(sources), customers, suppliers, items,
+    return point_in_time_facts(sources, order_rows(sources), customers, suppliers, items,
                                known_by_folder=False)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.functions import CUTOFF, to_day, whole_number, whole_number_text_ok
-from lakestar.operators.sizing import broadcast_if_small
+from lakestar.operators.sizing import broadcast_when
 from lakestar.sources.tables import (ROW_IDENTITY, SCHEMAS, VERSIONED_TABLES, Sources,
                                      distinct_rows)
 
@@ -28,13 +28,15 @@ def _with_copies(df: DataFrame, name: str) -> DataFrame:
                                   F.count(F.lit(1)).alias("_copies"))
 
 
-def _ids(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return broadcast_if_small(df.select(F.col(col).alias(alias)).distinct())
+def _ids(sources: Sources, table: str, col: str, alias: str) -> DataFrame:
+    ids = sources[table].select(F.col(col).alias(alias)).distinct()
+    return broadcast_when(ids, sources.row_count(table))
 
 
-def _codes(lookup_codes: DataFrame, lookup: str, alias: str) -> DataFrame:
-    return broadcast_if_small(lookup_codes.where(F.col("lookup") == lookup)
-                              .select(F.col("code_id").alias(alias)).distinct())
+def _codes(sources: Sources, lookup: str, alias: str) -> DataFrame:
+    codes = (sources["lookup_codes"].where(F.col("lookup") == lookup)
+             .select(F.col("code_id").alias(alias)).distinct())
+    return broadcast_when(codes, sources.row_count("lookup_codes"))
 
 
 def _exists(df: DataFrame, ids: DataFrame, key: Column, alias: str, flag: str) -> DataFrame:
@@ -53,14 +55,14 @@ def validate_customer_records(sources: Sources) -> DataFrame:
     """One row per distinct customer record and problem found."""
     rows = _with_copies(sources["customer_records"], "customer_records").withColumn(
         "_bg", whole_number("buying_group_id"))
-    lk = sources["lookup_codes"]
-    rows = _exists(rows, _ids(sources["cities"], "city_id", "_city"),
+    rows = _exists(rows, _ids(sources, "cities", "city_id", "_city"),
                    F.col("delivery_city_id"), "_city", "_city_ok")
-    rows = _exists(rows, _codes(lk, "customer_categories", "_cc"),
+    rows = _exists(rows, _codes(sources, "customer_categories", "_cc"),
                    F.col("customer_category_id"), "_cc", "_cc_ok")
-    rows = _exists(rows, _codes(lk, "delivery_methods", "_dm"),
+    rows = _exists(rows, _codes(sources, "delivery_methods", "_dm"),
                    F.col("delivery_method_id"), "_dm", "_dm_ok")
-    rows = _exists(rows, _codes(lk, "buying_groups", "_bgc"), F.col("_bg"), "_bgc", "_bg_ok")
+    rows = _exists(rows, _codes(sources, "buying_groups", "_bgc"), F.col("_bg"), "_bgc",
+                   "_bg_ok")
     checks = [
         ("bad_number_text", ~whole_number_text_ok("buying_group_id")
          | ~whole_number_text_ok("alternate_contact_person_id")),
@@ -77,12 +79,12 @@ def validate_customer_records(sources: Sources) -> DataFrame:
 def validate_supplier_records(sources: Sources) -> DataFrame:
     rows = _with_copies(sources["supplier_records"], "supplier_records").withColumn(
         "_dmr", whole_number("delivery_method_id"))
-    lk = sources["lookup_codes"]
-    rows = _exists(rows, _ids(sources["cities"], "city_id", "_city"),
+    rows = _exists(rows, _ids(sources, "cities", "city_id", "_city"),
                    F.col("delivery_city_id"), "_city", "_city_ok")
-    rows = _exists(rows, _codes(lk, "supplier_categories", "_sc"),
+    rows = _exists(rows, _codes(sources, "supplier_categories", "_sc"),
                    F.col("supplier_category_id"), "_sc", "_sc_ok")
-    rows = _exists(rows, _codes(lk, "delivery_methods", "_dm"), F.col("_dmr"), "_dm", "_dm_ok")
+    rows = _exists(rows, _codes(sources, "delivery_methods", "_dm"), F.col("_dmr"), "_dm",
+                   "_dm_ok")
     checks = [
         ("bad_number_text", ~whole_number_text_ok("delivery_method_id")),
         ("unknown_city", ~F.col("_city_ok")),

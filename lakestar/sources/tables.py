@@ -171,6 +171,7 @@ class Sources:
     spark: SparkSession
     root: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _rows: dict[str, int] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SOURCE_TABLES:
@@ -181,3 +182,9 @@ class Sources:
 
     def distinct(self, name: str) -> DataFrame:
         return distinct_rows(self[name], name)
+
+    def row_count(self, name: str) -> int:
+        """Rows of a source table (read from Parquet footers), remembered per instance."""
+        if name not in self._rows:
+            self._rows[name] = self[name].count()
+        return self._rows[name]
