@@ -59,3 +59,16 @@ def duck_small(small_root):
 @pytest.fixture(scope="session")
 def duck_mid(mid_root):
     return duck_views(mid_root)
+
+
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    root = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables next to the scale folders")
+    return root
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_root):
+    return duck_views(odd_root)

@@ -72,3 +72,9 @@ def test_matches_sql_small(spark, small_root, duck_small, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_mid(spark, mid_root, duck_mid, name, sql):
     assert_matches_sql(getattr(Q, name)(spark, mid_root), duck_mid, sql)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_odd(spark, odd_root, duck_odd, name, sql):
+    """Tables with nulls, repeated rows and repeated keys."""
+    assert_matches_sql(getattr(Q, name)(spark, odd_root), duck_odd, sql)
