@@ -253,7 +253,7 @@ def initial_summary(store: WarehouseStore) -> DataFrame:
     """Rows and greatest key of each table written by the initial build."""
     def part(table, key):
         df = store.read(table)
-        if table.startswith("dim_c") or table.startswith("dim_s"):
+        if table in ("dim_customers", "dim_suppliers"):
             df = df.where(F.col("load_date") == F.lit(INITIAL_LOAD_DATE))
         if table == "fact_sales":
             df = df.where(F.col("sales_order_path_date") <= F.lit(CUTOFF))
