@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions import CUTOFF, to_day, whole_number, whole_number_text_ok
+from lakestar.sources.files import write_snapshot
 from lakestar.sources.tables import SOURCE_TABLES, VERSIONED_TABLES, Sources
 
 # Columns that hold whole numbers as raw text (for example "2.0").
@@ -83,9 +84,9 @@ def split_history_and_feed(spark: SparkSession, source_root: str, dest: str,
         history = rows.where(F.col("_day") <= F.lit(cutoff)).drop("_day", "folder_date")
         feed = (rows.where(F.col("_day") > F.lit(cutoff)).drop("folder_date")
                 .withColumnRenamed("_day", "change_date"))
-        (history.write.mode("overwrite").option("header", True).option("sep", "|")
-         .csv(f"{dest}/history/{table}"))
-        (feed.repartition("change_date").write.mode("overwrite").option("header", True)
+        write_snapshot(history, f"{dest}/history/{table}", sep="|")
+        (feed.repartition("change_date").write.mode("overwrite")
+         .options(header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
          .partitionBy("change_date").csv(f"{dest}/feed/{table}"))
         hist_n = history.count()
         feed_counts = feed.groupBy("change_date").count()
