@@ -340,3 +340,9 @@ def clean_stock_item_names(spark, root):
 
 def credit_limit_changes(spark, root):
     return quality.credit_limit_changes(_sources(spark, root))
+
+
+def bi_dashboard_measures(spark, root):
+    w = _wh(spark, root)
+    return reports.dashboard_measures(w.fact_sales, w.customers_scd, w.stock_items,
+                                      w.suppliers_scd)

@@ -230,3 +230,37 @@ def approx_line_value_quantiles(star: DataFrame, accuracy: int = 10000) -> DataF
             .agg(F.count(F.lit(1)).alias("line_count"), q.alias("_q"))
             .select("sales_territory", "line_count", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90")))
+
+
+def dashboard_measures(facts: DataFrame, customers_scd: DataFrame, items: DataFrame,
+                       suppliers_scd: DataFrame) -> DataFrame:
+    """Dashboard measures at order, customer, product and supplier level in one table.
+
+    One row per level and member (order id, customer version, stock item,
+    supplier version; a null member collects facts without that key) with the
+    four sales measures, the average line value and the member's share of all
+    revenue.  The total is one aggregate, so no window spans a whole level.
+    """
+    total = facts.agg(F.sum(line_value()).cast(REVENUE_TYPE)).first()[0]
+
+    def level(df, name, key, label):
+        return df.select(F.lit(name).alias("level"), F.col(key).cast("long").alias("member_key"),
+                         F.col(label).cast("string").alias("member_name"), *MEASURES)
+
+    orders = sales_by_order(facts).withColumn("order_label", F.col("order_id").cast("string"))
+    parts = [
+        level(orders, "order", "order_id", "order_label"),
+        level(sales_by_customer(facts, customers_scd), "customer", "customer_key",
+              "customer_name"),
+        level(sales_by_product(facts, items), "product", "stock_item_key", "stock_item_id"),
+        level(sales_by_supplier(facts, suppliers_scd), "supplier", "supplier_key",
+              "supplier_name"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    share = (F.col("revenue").cast("double") / F.lit(float(total))) if total else F.lit(None)
+    return out.select(
+        "level", "member_key", "member_name", *MEASURES,
+        (F.col("revenue") / F.col("line_count")).cast("decimal(38,2)").alias("average_line_value"),
+        share.cast("double").alias("revenue_share"))
