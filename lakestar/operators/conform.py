@@ -36,7 +36,9 @@ def geography_histories(sources) -> dict:
     small and does not grow with the sales data).
     """
     def hist(table, id_col, cols):
-        rows = distinct_rows(sources[table], table).withColumn("_loaded", load_date())
+        rows = (sources[table].repartition(id_col)
+                .transform(lambda df: distinct_rows(df, table))
+                .withColumn("_loaded", load_date()))
         timeline = as_of_history(rows, id_col, "_loaded", "valid_from", cols)
         return broadcast_when(timeline, sources.row_count(table))
 

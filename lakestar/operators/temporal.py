@@ -48,7 +48,8 @@ def as_of_history(rows: DataFrame, id_col: str, loaded_col: str, order_col: str,
     upto = (Window.partitionBy(id_col).orderBy(loaded_col)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     best = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).over(upto)
-    points = (rows.select(id_col, loaded_col, best.alias("_best"))
+    # One hash partitioning on the id serves the window and both de-duplications.
+    points = (rows.repartition(id_col).select(id_col, loaded_col, best.alias("_best"))
               .dropDuplicates([id_col, loaded_col]))
     nxt = Window.partitionBy(id_col).orderBy(loaded_col)
     return points.select(

@@ -26,18 +26,21 @@ class SalesWarehouse:
         self.sources = Sources(spark, root)
         self.dims = dims.Dimensions(self.sources)
 
+    # Dimensions feed several jobs of one query (key resolution, history views,
+    # reports), so each is materialised once in the checkpoint folder and every
+    # later job reads it instead of repeating the conformance joins.
     @cached_property
     def customers(self) -> DataFrame:
         """Every customer version, keyed as the daily loads issue keys."""
-        return self.dims.customers_all()
+        return self.dims.customers_all().checkpoint(eager=True)
 
     @cached_property
     def suppliers(self) -> DataFrame:
-        return self.dims.suppliers_all()
+        return self.dims.suppliers_all().checkpoint(eager=True)
 
     @cached_property
     def stock_items(self) -> DataFrame:
-        return self.dims.stock_items()
+        return self.dims.stock_items().checkpoint(eager=True)
 
     @cached_property
     def dates(self) -> DataFrame:

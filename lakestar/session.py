@@ -40,7 +40,8 @@ def build_session(master: str | None = None, app_name: str = "lakestar",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = (builder.config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for key, value in WAREHOUSE_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -146,8 +146,9 @@ def schema_of(name: str) -> StructType:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one source table ``<root>/<name>.parquet`` with its declared schema."""
+    reader = spark.read.schema(schema_of(name)) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
