@@ -6,9 +6,7 @@ from lakestar.functions.expressions import (
     OPEN_END,
     date_key,
     date_of_key,
-    first_day_after,
     is_blank_number_text,
-    load_label,
     month_start,
     open_ended,
     path_date,

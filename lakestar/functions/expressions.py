@@ -44,10 +44,6 @@ def previous_day(d: Column | str) -> Column:
     return F.date_sub(_col(d), 1)
 
 
-def first_day_after(d: Column | str) -> Column:
-    return F.date_add(_col(d), 1)
-
-
 def open_ended(d: Column | str) -> Column:
     """Replace a missing interval end by 9999-12-31."""
     return F.coalesce(_col(d), F.lit(OPEN_END))
@@ -92,8 +88,3 @@ def path_date(path: Column | str, key: str) -> Column:
     keyed = F.regexp_extract(p, rf"{key}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})", 1)
     bare = F.regexp_extract(p, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
     return F.to_date(F.when(keyed != "", keyed).otherwise(F.nullif(bare, F.lit(""))))
-
-
-def load_label(prefix: str, d: Column | str) -> Column:
-    """Name of one load, e.g. ``customers_2020-01-16``."""
-    return F.concat(F.lit(prefix + "_"), F.date_format(_col(d), "yyyy-MM-dd"))

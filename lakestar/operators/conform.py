@@ -66,11 +66,3 @@ def attach_geography(df: DataFrame, histories: dict, city_key: str, at: Column,
             out = join_as_of(out, histories["country"], "country_id", at)
         out = out.drop("country_id")
     return out.drop("state_province_id")
-
-
-def latest_geography(sources, known_by: Column | None = None) -> DataFrame:
-    """One row per city with its names as known on a day (all loads when ``known_by`` is None)."""
-    hist = geography_histories(sources)
-    at = known_by if known_by is not None else F.lit("9999-12-31").cast("date")
-    base = hist["city"].where(at.between(F.col("known_from"), F.col("known_to"))).select("city_id")
-    return attach_geography(base, hist, "city_id", at)

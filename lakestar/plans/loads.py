@@ -77,9 +77,17 @@ class WarehouseStore:
         self.spark.createDataFrame([(day,)], "process_date date").coalesce(1).write \
             .mode("append").parquet(self.path("load_cursor"))
 
-    def write_partitions(self, df: DataFrame, table: str, partition: str) -> None:
-        """Replace the partitions present in ``df``; other partitions stay."""
-        (df.repartition(partition).write.mode("overwrite")
+    def write_partitions(self, df: DataFrame, table: str, partition: str,
+                         sort_by: list[str] | None = None) -> None:
+        """Replace the partitions present in ``df``; other partitions stay.
+
+        Rows are sorted by ``sort_by`` within each file, so Parquet min / max
+        statistics let readers skip row groups when they look up ids.
+        """
+        df = df.repartition(partition)
+        if sort_by:
+            df = df.sortWithinPartitions(partition, *sort_by)
+        (df.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy(partition).parquet(self.path(table)))
@@ -108,9 +116,9 @@ def build_initial(spark: SparkSession, source_root: str, warehouse: str,
     d = dims.Dimensions(Sources(spark, source_root))
     initial = F.col("folder_date").isNull()
     store.write_partitions(_customer_rows(d.customer_versions(initial)), "dim_customers",
-                           "load_date")
+                           "load_date", ["customer_id", "valid_from"])
     store.write_partitions(_supplier_rows(d.supplier_versions(initial)), "dim_suppliers",
-                           "load_date")
+                           "load_date", ["supplier_id", "valid_from"])
     store.write_table(d.stock_items(), "dim_stock_items")
     store.write_table(d.dates(), "dim_date")
     backfill_sales(spark, source_root, store.root, cutoff)
@@ -128,7 +136,7 @@ def backfill_sales(spark: SparkSession, source_root: str, warehouse: str,
         sources, store.versions("dim_customers", INITIAL_LOAD_DATE),
         store.versions("dim_suppliers", INITIAL_LOAD_DATE), store.read("dim_stock_items"),
         last=cutoff, cutoff=cutoff)
-    store.write_partitions(facts, "fact_sales", "sales_order_path_date")
+    store.write_partitions(facts, "fact_sales", "sales_order_path_date", ["order_id"])
     return store
 
 
@@ -139,12 +147,14 @@ def load_dimensions(spark: SparkSession, source_root: str, warehouse: str,
     d = dims.Dimensions(Sources(spark, source_root))
     in_range = (F.col("folder_date") >= F.lit(first)) & (F.col("folder_date") <= F.lit(last))
     written = {}
-    for table, key, build, shape in (
-            ("dim_customers", "customer_key", d.customer_versions, _customer_rows),
-            ("dim_suppliers", "supplier_key", d.supplier_versions, _supplier_rows)):
+    for table, key, nid, build, shape in (
+            ("dim_customers", "customer_key", "customer_id", d.customer_versions,
+             _customer_rows),
+            ("dim_suppliers", "supplier_key", "supplier_id", d.supplier_versions,
+             _supplier_rows)):
         offset = store.max_key_before(table, key, first)
         rows = shape(build(in_range, offset))
-        store.write_partitions(rows, table, "load_date")
+        store.write_partitions(rows, table, "load_date", [nid, "valid_from"])
         written[table] = store.read(table).where(
             (F.col("load_date") >= F.lit(first)) & (F.col("load_date") <= F.lit(last))).count()
     return written
@@ -157,7 +167,7 @@ def load_facts(spark: SparkSession, source_root: str, warehouse: str,
     facts = facts_mod.fact_sales(
         Sources(spark, source_root), store.versions("dim_customers", last),
         store.versions("dim_suppliers", last), store.read("dim_stock_items"), first, last)
-    store.write_partitions(facts, "fact_sales", "sales_order_path_date")
+    store.write_partitions(facts, "fact_sales", "sales_order_path_date", ["order_id"])
     return store.read("fact_sales").where(
         (F.col("sales_order_path_date") >= F.lit(first))
         & (F.col("sales_order_path_date") <= F.lit(last)))

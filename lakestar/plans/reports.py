@@ -240,7 +240,9 @@ def dashboard_measures(facts: DataFrame, customers_scd: DataFrame, items: DataFr
     supplier version; a null member collects facts without that key) with the
     four sales measures, the average line value and the member's share of all
     revenue.  The total is one aggregate, so no window spans a whole level.
+    The fact feeds five aggregations, so it is materialised once first.
     """
+    facts = facts.checkpoint(eager=True)
     total = facts.agg(F.sum(line_value()).cast(REVENUE_TYPE)).first()[0]
 
     def level(df, name, key, label):

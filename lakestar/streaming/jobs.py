@@ -231,62 +231,99 @@ def current_customers(spark: SparkSession, dest: str) -> DataFrame:
 
 
 # -- daily sales totals ---------------------------------------------------------------------
-def stream_daily_sales_totals(spark: SparkSession, landing: str, state: str,
-                              checkpoints: str, max_files_per_trigger: int | None = None) -> None:
-    """Daily sales totals per order date that stay right as late lines arrive.
+_ARRIVAL_SCHEMA = ("order_id long, is_order boolean, order_date date, order_line_id long, "
+                   "line_value decimal(38,2), has_price boolean")
+_DELTA_SCHEMA = ("order_date date, lines_delta long, orders_delta long, "
+                 "revenue_delta decimal(38,2), priced_delta long")
+_ORDER_STATE_SCHEMA = "order_date date, line_ids string, pending string"
+
 
-    Orders and lines each stream into a copy kept under ``state`` (one folder
-    per batch, replaced on replay).  After a batch, the totals of the order
-    dates it touches are recomputed from the copies and their partitions
-    replaced, whether the line or its order arrived first.
+def _order_state(key, batches, state):
+    """Per-order state: the order's date once known and the line ids already counted.
+
+    Lines that arrive before their order wait in the state; when the order
+    arrives they are counted under its date.  Each emitted row is a change to
+    one date's totals, so totals are sums of the emitted rows.  Runs on one
+    order's rows only (a handful of lines), inside Spark's state store.
     """
-    files = spark.sparkContext.defaultParallelism
+    import json
+    from decimal import Decimal
+
+    import pandas as pd
+
+    if state.exists:
+        order_date, counted, pending = state.get
+        counted = set(json.loads(counted))
+        pending = json.loads(pending)
+    else:
+        order_date, counted, pending = None, set(), {}
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.is_order:
+                if order_date is None and not pd.isna(row.order_date):
+                    order_date = row.order_date
+            else:
+                line = str(int(row.order_line_id))
+                if line not in counted and line not in pending:
+                    pending[line] = str(row.line_value) if row.has_price else None
+    out = []
+    if order_date is not None and pending:
+        values = [Decimal(v) for v in pending.values() if v is not None]
+        out.append({"order_date": order_date, "lines_delta": len(pending),
+                    "orders_delta": 0 if counted else 1,
+                    "revenue_delta": sum(values, Decimal(0)),
+                    "priced_delta": len(values)})
+        counted |= set(pending)
+        pending = {}
+    state.update((order_date, json.dumps(sorted(counted)), json.dumps(pending)))
+    yield pd.DataFrame(out, columns=["order_date", "lines_delta", "orders_delta",
+                                     "revenue_delta", "priced_delta"])
 
-    def keep(batch: DataFrame, table: str, epoch_id: int) -> None:
-        # A batch may span many small arrival files; write at most one file per core.
-        (batch.coalesce(files).withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
+
+def stream_daily_sales_totals(spark: SparkSession, landing: str, state: str,
+                              checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Per-order-date sales totals that stay right as lines and orders land in any order.
+
+    Orders and lines are one stream keyed by order_id.  Spark's state store
+    keeps, per order, its date and the ids of lines already counted (repeats
+    count once), so each batch touches only the orders it brings.  Changes to
+    the totals are written per batch (replaced on replay); ``daily_sales_totals``
+    sums them.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    orders = read_landed(spark, landing, "sales_orders", max_files_per_trigger).select(
+        "order_id", F.lit(True).alias("is_order"), "order_date",
+        F.lit(None).cast("long").alias("order_line_id"),
+        F.lit(None).cast("decimal(38,2)").alias("line_value"),
+        F.lit(False).alias("has_price"))
+    lines = read_landed(spark, landing, "sales_order_lines", max_files_per_trigger).select(
+        "order_id", F.lit(False).alias("is_order"), F.lit(None).cast("date").alias("order_date"),
+        "order_line_id", line_value().cast("decimal(38,2)").alias("line_value"),
+        F.col("unit_price").isNotNull().alias("has_price"))
+    deltas = orders.unionByName(lines).groupBy("order_id").applyInPandasWithState(
+        _order_state, _DELTA_SCHEMA, _ORDER_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+    def keep(batch: DataFrame, epoch_id: int) -> None:
+        (batch.coalesce(spark.sparkContext.defaultParallelism)
+         .withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{state}/{table}"))
-
-    def recompute(dates: DataFrame) -> None:
-        orders = spark.read.parquet(f"{state}/sales_orders").select(
-            "order_id", "order_date").dropDuplicates(["order_id"])
-        lines = spark.read.parquet(f"{state}/sales_order_lines").select(
-            "order_line_id", "order_id", "quantity", "unit_price").dropDuplicates(
-            ["order_line_id"])
-        hit = orders.join(dates, "order_date", "left_semi")
-        totals = (lines.join(hit, "order_id").groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.countDistinct("order_id").alias("order_count"),
-            F.sum(line_value()).cast(REVENUE_TYPE).alias("revenue")))
-        totals = totals.checkpoint(eager=True)
-        (totals.repartition("order_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
-         .parquet(f"{state}/totals"))
-
-    def on_orders(batch: DataFrame, epoch_id: int) -> None:
-        keep(batch, "sales_orders", epoch_id)
-        if _exists(spark, f"{state}/sales_order_lines"):
-            recompute(batch.select("order_date").distinct())
-
-    def on_lines(batch: DataFrame, epoch_id: int) -> None:
-        keep(batch, "sales_order_lines", epoch_id)
-        if _exists(spark, f"{state}/sales_orders"):
-            orders = spark.read.parquet(f"{state}/sales_orders").select("order_id", "order_date")
-            dates = orders.join(batch.select("order_id").distinct(), "order_id", "left_semi") \
-                .select("order_date").distinct()
-            recompute(dates)
-
-    for table, handler in (("sales_orders", on_orders), ("sales_order_lines", on_lines)):
-        query = (read_landed(spark, landing, table, max_files_per_trigger).writeStream
-                 .foreachBatch(handler).option("checkpointLocation", f"{checkpoints}/{table}")
-                 .trigger(availableNow=True).start())
-        run_available(query)
+         .parquet(f"{state}/deltas"))
+
+    query = (deltas.writeStream.outputMode("append").foreachBatch(keep)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_available(query)
 
 
 def daily_sales_totals(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/totals").select("order_date", "line_count",
-                                                         "order_count", "revenue")
+    """Totals per order date: the sum of all changes written by the stream."""
+    deltas = spark.read.parquet(f"{state}/deltas")
+    return deltas.groupBy("order_date").agg(
+        F.sum("lines_delta").cast("long").alias("line_count"),
+        F.sum("orders_delta").cast("long").alias("order_count"),
+        F.when(F.sum("priced_delta") > 0, F.sum("revenue_delta")).cast(REVENUE_TYPE)
+        .alias("revenue"))
 
 
 def _mkdirs(spark: SparkSession, path: str) -> None:
@@ -295,12 +332,6 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 __all__ = ["read_landed", "ingest_new_partitions", "landed_counts", "merge_versions",
            "maintain_dimension", "stream_facts", "stream_latest_customers", "current_customers",
            "stream_daily_sales_totals", "daily_sales_totals", "INITIAL_LOAD_DATE"]
