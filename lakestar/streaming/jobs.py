@@ -238,48 +238,6 @@ _DELTA_SCHEMA = ("order_date date, lines_delta long, orders_delta long, "
 _ORDER_STATE_SCHEMA = "order_date date, line_ids string, pending string"
 
 
-def _order_state(key, batches, state):
-    """Per-order state: the order's date once known and the line ids already counted.
-
-    Lines that arrive before their order wait in the state; when the order
-    arrives they are counted under its date.  Each emitted row is a change to
-    one date's totals, so totals are sums of the emitted rows.  Runs on one
-    order's rows only (a handful of lines), inside Spark's state store.
-    """
-    import json
-    from decimal import Decimal
-
-    import pandas as pd
-
-    if state.exists:
-        order_date, counted, pending = state.get
-        counted = set(json.loads(counted))
-        pending = json.loads(pending)
-    else:
-        order_date, counted, pending = None, set(), {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.is_order:
-                if order_date is None and not pd.isna(row.order_date):
-                    order_date = row.order_date
-            else:
-                line = str(int(row.order_line_id))
-                if line not in counted and line not in pending:
-                    pending[line] = str(row.line_value) if row.has_price else None
-    out = []
-    if order_date is not None and pending:
-        values = [Decimal(v) for v in pending.values() if v is not None]
-        out.append({"order_date": order_date, "lines_delta": len(pending),
-                    "orders_delta": 0 if counted else 1,
-                    "revenue_delta": sum(values, Decimal(0)),
-                    "priced_delta": len(values)})
-        counted |= set(pending)
-        pending = {}
-    state.update((order_date, json.dumps(sorted(counted)), json.dumps(pending)))
-    yield pd.DataFrame(out, columns=["order_date", "lines_delta", "orders_delta",
-                                     "revenue_delta", "priced_delta"])
-
-
 def stream_daily_sales_totals(spark: SparkSession, landing: str, state: str,
                               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Per-order-date sales totals that stay right as lines and orders land in any order.
@@ -292,6 +250,48 @@ def stream_daily_sales_totals(spark: SparkSession, landing: str, state: str,
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    # Defined here so that it is shipped to the Python workers by value.
+    def _order_state(key, batches, state):
+        """Per-order state: the order's date once known and the line ids already counted.
+
+        Lines that arrive before their order wait in the state; when the order
+        arrives they are counted under its date.  Each emitted row is a change to
+        one date's totals, so totals are sums of the emitted rows.  Runs on one
+        order's rows only (a handful of lines), inside Spark's state store.
+        """
+        import json
+        from decimal import Decimal
+
+        import pandas as pd
+
+        if state.exists:
+            order_date, counted, pending = state.get
+            counted = set(json.loads(counted))
+            pending = json.loads(pending)
+        else:
+            order_date, counted, pending = None, set(), {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                if row.is_order:
+                    if order_date is None and not pd.isna(row.order_date):
+                        order_date = row.order_date
+                else:
+                    line = str(int(row.order_line_id))
+                    if line not in counted and line not in pending:
+                        pending[line] = str(row.line_value) if row.has_price else None
+        out = []
+        if order_date is not None and pending:
+            values = [Decimal(v) for v in pending.values() if v is not None]
+            out.append({"order_date": order_date, "lines_delta": len(pending),
+                        "orders_delta": 0 if counted else 1,
+                        "revenue_delta": sum(values, Decimal(0)),
+                        "priced_delta": len(values)})
+            counted |= set(pending)
+            pending = {}
+        state.update((order_date, json.dumps(sorted(counted)), json.dumps(pending)))
+        yield pd.DataFrame(out, columns=["order_date", "lines_delta", "orders_delta",
+                                         "revenue_delta", "priced_delta"])
+
     orders = read_landed(spark, landing, "sales_orders", max_files_per_trigger).select(
         "order_id", F.lit(True).alias("is_order"), "order_date",
         F.lit(None).cast("long").alias("order_line_id"),
