@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -30,6 +31,10 @@ from lakestar.plans import facts as facts_mod
 from lakestar.session import new_run_folder
 from lakestar.sources.tables import Sources
 
+FACT_DDL = ("order_date_key int, customer_key bigint, stock_item_key bigint, "
+            "supplier_key bigint, order_line_id bigint, order_id bigint, quantity int, "
+            "unit_price decimal(18,2), sales_order_path_date date")
+
 FIRST_FEED_DAY = CUTOFF + dt.timedelta(days=1)
 LAST_FEED_DAY = dt.date(2021, 4, 17)
 # Upper bound on rows per written file, so one busy day never makes one huge file.
@@ -52,6 +57,29 @@ class WarehouseStore:
         except AnalysisException:
             return None
 
+    def partition_days(self, table: str, partition: str) -> list[dt.date]:
+        """Days of the ``partition=<day>`` folders of a table (one directory listing)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        days = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(partition + "="):
+                days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+        return sorted(days)
+
+    def read_days(self, table: str, partition: str, first: dt.date,
+                  last: dt.date) -> DataFrame | None:
+        """Only the partitions of days ``first``..``last``, without listing the others."""
+        days = [d for d in self.partition_days(table, partition) if first <= d <= last]
+        if not days:
+            return None
+        paths = [f"{self.path(table)}/{partition}={d.isoformat()}" for d in days]
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+
     def versions(self, table: str, through: dt.date | None = None) -> DataFrame:
         df = self.read(table)
         if df is None:
@@ -61,12 +89,16 @@ class WarehouseStore:
         return df
 
     def max_key_before(self, table: str, key: str, day: dt.date) -> int:
-        """Highest key issued by loads strictly before ``day`` (0 when none)."""
-        df = self.read(table)
-        if df is None:
+        """Highest key issued by loads strictly before ``day`` (0 when none).
+
+        Every load's keys follow all earlier loads' keys, so the highest one is
+        in the newest stored load before ``day``: only that partition is read.
+        """
+        prior = [d for d in self.partition_days(table, "load_date") if d < day]
+        if not prior:
             return 0
-        row = df.where(F.col("load_date") < F.lit(day)).agg(F.max(key)).first()
-        return int(row[0] or 0)
+        newest = self.spark.read.parquet(f"{self.path(table)}/load_date={max(prior).isoformat()}")
+        return int(newest.agg(F.max(key)).first()[0] or 0)
 
     def cursor(self) -> dt.date | None:
         df = self.read("load_cursor")
@@ -155,37 +187,43 @@ def load_dimensions(spark: SparkSession, source_root: str, warehouse: str,
         offset = store.max_key_before(table, key, first)
         rows = shape(build(in_range, offset))
         store.write_partitions(rows, table, "load_date", [nid, "valid_from"])
-        written[table] = store.read(table).where(
-            (F.col("load_date") >= F.lit(first)) & (F.col("load_date") <= F.lit(last))).count()
+        done = store.read_days(table, "load_date", first, last)
+        written[table] = 0 if done is None else done.count()
     return written
 
 
 def load_facts(spark: SparkSession, source_root: str, warehouse: str,
-               first: dt.date, last: dt.date) -> DataFrame:
+               first: dt.date, last: dt.date) -> None:
     """Write point-in-time facts of folders ``first``..``last`` from the stored dimensions."""
     store = WarehouseStore(spark, warehouse)
     facts = facts_mod.fact_sales(
         Sources(spark, source_root), store.versions("dim_customers", last),
         store.versions("dim_suppliers", last), store.read("dim_stock_items"), first, last)
     store.write_partitions(facts, "fact_sales", "sales_order_path_date", ["order_id"])
-    return store.read("fact_sales").where(
-        (F.col("sales_order_path_date") >= F.lit(first))
-        & (F.col("sales_order_path_date") <= F.lit(last)))
+
+
+def written_facts(spark: SparkSession, warehouse: str, first: dt.date,
+                  last: dt.date) -> DataFrame:
+    """Fact rows stored for folders ``first``..``last``."""
+    store = WarehouseStore(spark, warehouse)
+    df = store.read_days("fact_sales", "sales_order_path_date", first, last)
+    if df is None:
+        return spark.createDataFrame([], StructType.fromDDL(FACT_DDL))
+    return df.select(*facts_mod.FACT_COLUMNS)
 
 
 def load_range(spark: SparkSession, source_root: str, warehouse: str, first: dt.date,
-               last: dt.date) -> DataFrame:
+               last: dt.date) -> None:
     """Load days ``first``..``last`` in one job: dimensions, then facts, then the cursor.
 
     Gives the same dimensions and facts as the daily load run for each day in
-    order.  Returns the fact rows of the range as written.
+    order.
     """
     if first <= CUTOFF:
         raise ValueError("incremental loads start after the cutoff")
     load_dimensions(spark, source_root, warehouse, first, last)
-    facts = load_facts(spark, source_root, warehouse, first, last)
+    load_facts(spark, source_root, warehouse, first, last)
     WarehouseStore(spark, warehouse).advance_cursor(last + dt.timedelta(days=1))
-    return facts
 
 
 def daily_load(spark: SparkSession, source_root: str, warehouse: str,
@@ -193,8 +231,8 @@ def daily_load(spark: SparkSession, source_root: str, warehouse: str,
     """One scheduled day; returns rows added and the dimensions' greatest key per table."""
     store = WarehouseStore(spark, warehouse)
     written = load_dimensions(spark, source_root, warehouse, day, day)
-    facts = load_facts(spark, source_root, warehouse, day, day)
-    fact_rows = facts.count()
+    load_facts(spark, source_root, warehouse, day, day)
+    fact_rows = written_facts(spark, warehouse, day, day).count()
     store.advance_cursor(day + dt.timedelta(days=1))
     rows = [
         ("dim_customers", written["dim_customers"],
@@ -353,7 +391,8 @@ def range_incremental_load(spark: SparkSession, root: str,
         build_initial(spark, root, store.root)
     if store.cursor() < first:
         replay(spark, root, store.root, first - dt.timedelta(days=1), days_per_job=366)
-    return load_range(spark, root, store.root, first, last).select(*facts_mod.FACT_COLUMNS)
+    load_range(spark, root, store.root, first, last)
+    return written_facts(spark, store.root, first, last)
 
 
 def replay_daily_loads(spark: SparkSession, root: str, warehouse: str | None = None,

@@ -19,6 +19,9 @@ WAREHOUSE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Warehouse tables have one folder per day; list them with a bounded number
+    # of tasks instead of one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
 
