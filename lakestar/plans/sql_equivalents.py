@@ -580,3 +580,124 @@ x AS (SELECT customer_id, valid_from, lag(valid_from) OVER w AS previous_valid_f
       FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
 SELECT customer_id, valid_from, previous_valid_from FROM x
 WHERE previous_valid_from IS NOT NULL AND cur IS NOT DISTINCT FROM prev"""
+
+SALES_STAR = f"""{_WAREHOUSE}
+SELECT f.order_date_key, f.customer_key, f.stock_item_key, f.supplier_key, f.order_line_id,
+       f.order_id, f.quantity, f.unit_price, f.sales_order_path_date, c.customer_id,
+       c.customer_name, c.customer_category_name, c.buying_group_name, c.sales_territory,
+       c.country_name, i.stock_item_id, i.color_name, i.brand, s.supplier_id, s.supplier_name,
+       s.supplier_category_name, CAST(year({_ORDER_DATE}) AS INTEGER) AS year,
+       CAST(quarter({_ORDER_DATE}) AS INTEGER) AS quarter,
+       CAST(month({_ORDER_DATE}) AS INTEGER) AS month
+FROM facts f
+LEFT JOIN customers_scd c ON c.customer_key = f.customer_key
+LEFT JOIN suppliers_scd s ON s.supplier_key = f.supplier_key
+LEFT JOIN items i ON i.stock_item_key = f.stock_item_key"""
+
+CURRENT_CUSTOMERS_LATEST_GEOGRAPHY = f"""WITH
+lk AS (SELECT DISTINCT lookup, code_id, code_name FROM lookup_codes),
+cur AS ({LATEST_CUSTOMERS}),
+lci AS ({LATEST_CITIES}),
+lsp AS ({LATEST_STATE_PROVINCES}),
+lco AS ({LATEST_COUNTRIES})
+SELECT cur.customer_id, cur.customer_name, cat.code_name AS customer_category_name,
+       bg.code_name AS buying_group_name, dm.code_name AS delivery_method_name,
+       cur.credit_limit, lci.city_name, lsp.state_province_name, lsp.sales_territory,
+       lco.country_name, CAST(cur.valid_from AS DATE) AS valid_from_date
+FROM cur
+LEFT JOIN lk cat ON cat.lookup = 'customer_categories' AND cat.code_id = cur.customer_category_id
+LEFT JOIN lk bg ON bg.lookup = 'buying_groups'
+                AND bg.code_id = {_WHOLE.format(x='cur.buying_group_id')}
+LEFT JOIN lk dm ON dm.lookup = 'delivery_methods' AND dm.code_id = cur.delivery_method_id
+LEFT JOIN lci ON lci.city_id = cur.delivery_city_id
+LEFT JOIN lsp ON lsp.state_province_id = lci.state_province_id
+LEFT JOIN lco ON lco.country_id = lsp.country_id"""
+
+# Facts of the incremental folders (2020-01-01 on), as the range load and the fact stream write.
+INCREMENTAL_FACTS = f"""{_WAREHOUSE}
+SELECT {_FACT_COLS} FROM facts WHERE sales_order_path_date >= DATE '2020-01-01'"""
+
+INITIAL_WAREHOUSE_BUILD = f"""{_WAREHOUSE},
+hist AS (SELECT count(*) AS n FROM facts WHERE sales_order_path_date <= DATE '2019-12-31'),
+cal AS ({DIM_DATE})
+SELECT 'dim_customers' AS table_name, count(*) AS row_count, max(customer_key) AS max_key
+FROM customers WHERE ld = DATE '1900-01-01'
+UNION ALL SELECT 'dim_suppliers', count(*), max(supplier_key) FROM suppliers
+WHERE ld = DATE '1900-01-01'
+UNION ALL SELECT 'dim_stock_items', count(*), max(stock_item_key) FROM items
+UNION ALL SELECT 'dim_date', count(*), CAST(NULL AS BIGINT) FROM cal
+UNION ALL SELECT 'fact_sales', n, CAST(NULL AS BIGINT) FROM hist"""
+
+# The daily load of 2020-07-01 after every earlier day.
+DAILY_INCREMENTAL_LOAD = f"""{_WAREHOUSE}
+SELECT 'dim_customers' AS table_name,
+       count(*) FILTER (WHERE ld = DATE '2020-07-01') AS rows_added,
+       count(*) FILTER (WHERE ld <= DATE '2020-07-01') AS max_key FROM customers
+UNION ALL
+SELECT 'dim_suppliers', count(*) FILTER (WHERE ld = DATE '2020-07-01'),
+       count(*) FILTER (WHERE ld <= DATE '2020-07-01') FROM suppliers
+UNION ALL
+SELECT 'fact_sales', count(*), CAST(NULL AS BIGINT) FROM facts
+WHERE sales_order_path_date = DATE '2020-07-01'"""
+
+REPLAY_DAILY_LOADS = f"""{_WAREHOUSE},
+days AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2021-04-17',
+                                            INTERVAL 1 DAY)) AS DATE) AS process_date)
+SELECT d.process_date,
+       (SELECT count(*) FROM customers c WHERE c.ld = d.process_date) AS customer_versions,
+       (SELECT count(*) FROM suppliers s WHERE s.ld = d.process_date) AS supplier_versions,
+       (SELECT count(*) FROM facts f WHERE f.sales_order_path_date = d.process_date)
+         AS fact_rows,
+       (SELECT count(*) FROM customers c WHERE c.ld <= d.process_date) AS max_customer_key,
+       (SELECT count(*) FROM suppliers s WHERE s.ld <= d.process_date) AS max_supplier_key
+FROM days d"""
+
+PUBLISH_WAREHOUSE_VIEWS = f"""{_WAREHOUSE}
+SELECT 'dim_customers' AS view_name, count(*) AS row_count FROM customers
+UNION ALL SELECT 'dim_customers_scd', count(*) FROM customers_scd
+UNION ALL SELECT 'dim_suppliers', count(*) FROM suppliers
+UNION ALL SELECT 'dim_suppliers_scd', count(*) FROM suppliers_scd
+UNION ALL SELECT 'dim_stock_items', count(*) FROM items
+UNION ALL SELECT 'dim_date', count(*) FROM ({DIM_DATE})
+UNION ALL SELECT 'fact_sales', count(*) FROM facts
+UNION ALL SELECT 'latest_customers', count(DISTINCT customer_id) FROM customer_records
+UNION ALL SELECT 'latest_suppliers', count(DISTINCT supplier_id) FROM supplier_records
+UNION ALL SELECT 'latest_cities', count(DISTINCT city_id) FROM cities
+UNION ALL SELECT 'latest_state_provinces', count(DISTINCT state_province_id) FROM state_provinces
+UNION ALL SELECT 'latest_countries', count(DISTINCT country_id) FROM countries"""
+
+INGEST_NEW_PARTITIONS = """
+SELECT 'sales_orders' AS table_name, folder_date, count(*) AS row_count
+FROM sales_orders GROUP BY 2
+UNION ALL SELECT 'sales_order_lines', folder_date, count(*) FROM sales_order_lines GROUP BY 2"""
+
+_OK_NUMBER = ("(trim({x}) IS NULL OR trim({x}) = '' OR upper(trim({x})) = 'NULL' "
+              "OR regexp_matches(trim({x}), '^[+-]?[0-9]+(\\.0*)?$'))")
+_BAD = {"customer_records": f"NOT ({_OK_NUMBER.format(x='buying_group_id')} AND "
+                            f"{_OK_NUMBER.format(x='alternate_contact_person_id')})",
+        "supplier_records": f"NOT {_OK_NUMBER.format(x='delivery_method_id')}"}
+
+LAND_SOURCE_EXPORTS = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT ({_BAD.get(t, 'FALSE')})) AS rows_landed,
+       count(*) FILTER (WHERE {_BAD.get(t, 'FALSE')}) AS rows_rejected FROM {t}"""
+    for t in ("sales_orders", "sales_order_lines", "customer_records", "supplier_records",
+              "stock_items", "cities", "state_provinces", "countries", "lookup_codes"))
+
+PREPARE_HISTORY_AND_FEED = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name,
+       CASE WHEN CAST(valid_from AS DATE) <= DATE '2019-12-31' THEN 'history' ELSE 'feed' END
+         AS phase,
+       CASE WHEN CAST(valid_from AS DATE) > DATE '2019-12-31' THEN CAST(valid_from AS DATE) END
+         AS change_date,
+       count(*) AS row_count FROM {t} GROUP BY 1, 2, 3""" for t, _ in _VERSIONED)
+
+STREAM_LATEST_CUSTOMERS = f"""
+SELECT customer_id, customer_name, credit_limit, payment_days, delivery_city_id,
+       customer_category_id, buying_group_id, valid_from FROM ({LATEST_CUSTOMERS})"""
+
+STREAM_DAILY_SALES_TOTALS = """
+SELECT o.order_date, count(*) AS line_count, count(DISTINCT l.order_id) AS order_count,
+       CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38,2)) AS revenue
+FROM (SELECT DISTINCT order_line_id, order_id, quantity, unit_price FROM sales_order_lines) l
+JOIN sales_orders o ON o.order_id = l.order_id GROUP BY 1"""

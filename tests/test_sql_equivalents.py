@@ -61,6 +61,8 @@ CASES = [
     ("clean_stock_item_names", S.CLEAN_STOCK_ITEM_NAMES),
     ("credit_limit_changes", S.CREDIT_LIMIT_CHANGES),
     ("unchanged_versions", S.UNCHANGED_VERSIONS),
+    ("sales_star", S.SALES_STAR),
+    ("current_customers_latest_geography", S.CURRENT_CUSTOMERS_LATEST_GEOGRAPHY),
 ]
 
 
