@@ -14,11 +14,12 @@ def lookup_table(lookup_codes: DataFrame, lookup: str, id_name: str, label_name:
                  source_rows: int) -> DataFrame:
     """``(id_name, label_name)`` pairs of one lookup of lookup_codes, names as stored.
 
-    ``source_rows`` is the row count of lookup_codes, which bounds the pairs.
+    (lookup, code_id) identifies a lookup_codes row, so the pairs have unique
+    ids and the left join adds no rows.  ``source_rows`` is the row count of
+    lookup_codes, which bounds the pairs.
     """
     rows = (lookup_codes.where(F.col("lookup") == lookup)
-            .select(F.col("code_id").alias(id_name), F.col("code_name").alias(label_name))
-            .dropDuplicates([id_name]))
+            .select(F.col("code_id").alias(id_name), F.col("code_name").alias(label_name)))
     return broadcast_when(rows, source_rows)
 
 

@@ -35,7 +35,7 @@ def _ids(sources: Sources, table: str, col: str, alias: str) -> DataFrame:
 
 def _codes(sources: Sources, lookup: str, alias: str) -> DataFrame:
     codes = (sources["lookup_codes"].where(F.col("lookup") == lookup)
-             .select(F.col("code_id").alias(alias)).distinct())
+             .select(F.col("code_id").alias(alias)))
     return broadcast_when(codes, sources.row_count("lookup_codes"))
 
 
