@@ -90,23 +90,28 @@ def _item_keys(items: DataFrame) -> DataFrame:
 
 
 def historical_facts(sources: Sources, orders: DataFrame, customers: DataFrame,
-                     suppliers: DataFrame, items: DataFrame, line_where: Column | None = None,
-                     same_folder: bool = True) -> DataFrame:
+                     suppliers: DataFrame | None, items: DataFrame,
+                     line_where: Column | None = None, same_folder: bool = True) -> DataFrame:
     """Facts keyed by initial-export records, whatever the order date.
 
-    ``items`` has stock_item_id, stock_item_key and supplier_id.
+    ``items`` has stock_item_id, stock_item_key and supplier_id; supplier keys
+    stay null when ``suppliers`` is None.
     """
     cust = initial_keys(customers, "customer_id", "customer_key")
-    supp = initial_keys(suppliers, "supplier_id", "supplier_key")
     keyed_orders = orders.join(cust, "customer_id", "left")
-    item_keys = _item_keys(items).join(supp, "supplier_id", "left").drop("supplier_id")
+    if suppliers is None:
+        item_keys = _item_keys(items).drop("supplier_id").withColumn(
+            "supplier_key", F.lit(None).cast("long"))
+    else:
+        supp = initial_keys(suppliers, "supplier_id", "supplier_key")
+        item_keys = _item_keys(items).join(supp, "supplier_id", "left").drop("supplier_id")
     out = join_lines(sources, keyed_orders, line_where, same_folder).join(
         item_keys, "stock_item_id", "left")
     return out.withColumn("order_date_key", date_key("order_date")).select(*FACT_COLUMNS)
 
 
 def point_in_time_facts(sources: Sources, orders: DataFrame, customers: DataFrame,
-                        suppliers: DataFrame, items: DataFrame,
+                        suppliers: DataFrame | None, items: DataFrame,
                         line_where: Column | None = None,
                         known_by_folder: bool = True) -> DataFrame:
     """Facts keyed by the versions valid on the order date.
@@ -115,7 +120,8 @@ def point_in_time_facts(sources: Sources, orders: DataFrame, customers: DataFram
     on or before the line's folder day (what a daily load could see); without
     it the final histories are used (a restatement).  Customer keys are
     resolved per distinct (customer, order date, folder) of the orders, and
-    supplier keys per distinct (supplier, order date, folder) of the lines.
+    supplier keys per distinct (supplier, order date, folder) of the lines
+    (left null when ``suppliers`` is None, for reports that do not use them).
     """
     known = "sales_order_path_date" if known_by_folder else None
     q_cols = ["customer_id", "order_date"] + ([known] if known else [])
@@ -126,6 +132,9 @@ def point_in_time_facts(sources: Sources, orders: DataFrame, customers: DataFram
     keyed_orders = orders.join(cust_keys, q_cols, "left")
     lines = join_lines(sources, keyed_orders, line_where).join(
         _item_keys(items), "stock_item_id", "left")
+    if suppliers is None:
+        out = lines.withColumn("supplier_key", F.lit(None).cast("long"))
+        return out.withColumn("order_date_key", date_key("order_date")).select(*FACT_COLUMNS)
     s_cols = ["supplier_id", "order_date"] + ([known] if known else [])
     supp_keys = point_in_time_keys(lines.where(F.col("supplier_id").isNotNull())
                                    .select(*s_cols).distinct(),
@@ -136,14 +145,15 @@ def point_in_time_facts(sources: Sources, orders: DataFrame, customers: DataFram
     return out.withColumn("order_date_key", date_key("order_date")).select(*FACT_COLUMNS)
 
 
-def fact_sales(sources: Sources, customers: DataFrame, suppliers: DataFrame,
+def fact_sales(sources: Sources, customers: DataFrame, suppliers: DataFrame | None,
                items: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
                cutoff: dt.date = CUTOFF) -> DataFrame:
     """Facts of every folder in [first, last] (open ends when None).
 
     Folders on or before ``cutoff`` are historical, later ones point in time.
     ``customers`` / ``suppliers`` are keyed versions with valid_from,
-    valid_from_date and load_date.
+    valid_from_date and load_date; with ``suppliers`` None the supplier keys
+    are not resolved (null).
     """
     parts = []
     if first is None or first <= cutoff:

@@ -224,7 +224,7 @@ def sales_by_order(spark, root):
 
 def sales_by_customer(spark, root):
     w = _wh(spark, root)
-    return reports.sales_by_customer(w.fact_sales, w.customers_scd)
+    return reports.sales_by_customer(w.fact_sales_by_customer, w.customers_scd)
 
 
 def sales_by_product(spark, root):
@@ -239,17 +239,17 @@ def sales_by_supplier(spark, root):
 
 def sales_by_category_year(spark, root):
     w = _wh(spark, root)
-    return reports.sales_by_category_year(w.fact_sales, w.customers_scd)
+    return reports.sales_by_category_year(w.fact_sales_by_customer, w.customers_scd)
 
 
 def sales_by_territory_month(spark, root):
     w = _wh(spark, root)
-    return reports.sales_by_territory_month(w.fact_sales, w.customers_scd)
+    return reports.sales_by_territory_month(w.fact_sales_by_customer, w.customers_scd)
 
 
 def sales_by_buying_group_quarter(spark, root):
     w = _wh(spark, root)
-    return reports.sales_by_buying_group_quarter(w.fact_sales, w.customers_scd)
+    return reports.sales_by_buying_group_quarter(w.fact_sales_by_customer, w.customers_scd)
 
 
 def sales_by_supplier_category_year(spark, root):
@@ -264,7 +264,8 @@ def top_stock_items_per_month(spark, root):
 
 def sales_by_category_asof_vs_current(spark, root):
     w = _wh(spark, root)
-    return reports.sales_by_category_asof_vs_current(w.fact_sales, w.sources["sales_orders"],
+    return reports.sales_by_category_asof_vs_current(w.fact_sales_by_customer,
+                                                     w.sources["sales_orders"],
                                                      w.customers_scd)
 
 

@@ -60,6 +60,11 @@ class SalesWarehouse:
         return facts_mod.fact_sales(self.sources, self.customers, self.suppliers,
                                     self.stock_items)
 
+    @cached_property
+    def fact_sales_by_customer(self) -> DataFrame:
+        """The facts with customer keys only (supplier keys null), for customer reports."""
+        return facts_mod.fact_sales(self.sources, self.customers, None, self.stock_items)
+
     def star(self, facts: DataFrame | None = None) -> DataFrame:
         """Facts joined to the customer and supplier versions, stock items and calendar."""
         f = self.fact_sales if facts is None else facts
