@@ -55,16 +55,14 @@ def build_session(master: str | None = None, app_name: str = "lakestar",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that cut lineage or keep intermediate tables write below it, so the
-    data survives the loss of any executor.  Raises when it is not configured.
+    It is the one that the cluster names in ``spark.checkpoint.dir``.  Where that is unset, a
+    folder below ``spark.sql.warehouse.dir`` serves, which driver and executors share too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
