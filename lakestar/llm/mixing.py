@@ -82,23 +82,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     targets = (targets.withColumn("epochs", epochs)
                .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")))
 
-    # The step in which a source's running size reaches its budget is the only one to sort.
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("step"))
-    last = (steps.withColumn("upto", running)
-            .join(targets.select(F.col("source").alias("name"), "budget"), F.col("source").eqNullSafe(F.col("name")))
-            .where("upto >= budget").groupBy("source")
-            .agg(F.min(F.struct("step", (F.col("upto") - F.col("size")).alias("before"))).alias("last"))
-            .select(F.col("source").alias("also"), "last.*").withColumnRenamed("step", "last_step"))
-    plan = (targets.join(last, F.col("source").eqNullSafe(F.col("also")), "left")
-            .select(F.col("source").alias("name"), "source_size", "target", "epochs", "budget", "last_step", "before"))
-    planned = rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
-
+    # Steps below the budget are taken whole, and only the one that reaches it is sorted.  Rows
+    # meet their step, not their source, so a large source is spread over many tasks.
+    upto = F.sum("size").over(Window.partitionBy("source").orderBy("step"))
+    plan = (steps.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("size")).drop("size")
+            .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+            .select(F.col("source").alias("name"), F.col("step").alias("at"), "upto", "before", "source_size",
+                    "target", "epochs", "budget"))
+    planned = rows.join(plan, (F.col("step") == F.col("at")) & F.col("source").eqNullSafe(F.col("name")))
+
+    parted = (F.col("before") < F.col("budget")) & (F.col("upto") >= F.col("budget"))
     order = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     ahead = F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0))
-    sorted_step = (planned.where("step = last_step")
-                   .withColumn("chosen", ahead + F.col("size") / 2 <= F.col("budget")))
-    others = planned.where("step <> last_step OR last_step IS NULL").withColumn(
-        "chosen", F.coalesce(F.col("step") < F.col("last_step"), F.lit(False)))
+    sorted_step = planned.where(parted).withColumn("chosen", ahead + F.col("size") / 2 <= F.col("budget"))
+    others = planned.where(~parted).withColumn("chosen", F.col("upto") < F.col("budget"))
     return others.unionByName(sorted_step).select(
         "doc_id", "source", "size", "source_size", "target", "epochs", "chosen",
         (F.col("size") * (F.col("epochs") + F.col("chosen").cast("int"))).alias("taken"))

@@ -18,6 +18,8 @@ from lakestar.llm.hosts import judge_urls, url_path
 from lakestar.llm.mixing import mix_sources
 from lakestar.llm.near_duplicates import near_duplicates
 from lakestar.llm.page_text import extract_text
+from lakestar.llm.quality import resample
+from lakestar.llm.repeated_passages import repeated_passages
 from lakestar.llm.token_files import ids_crc32, read_token_files, write_token_files
 from lakestar.session import new_run_folder
 
@@ -94,3 +96,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     found = contaminated_words(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "items")
+
+
+def quality_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's importance weight, and whether it is in the sample of good text."""
+    return resample(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def passages_in_several_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with passages that other documents have too: the spans and those documents."""
+    spans = repeated_passages(read_table(spark, root, "documents"))
+    return spans.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("passages"),
+        F.array_sort(F.collect_set("other_id")).alias("other_ids"))
