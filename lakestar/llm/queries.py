@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.llm.contamination import contaminated_words
@@ -18,6 +18,7 @@ from lakestar.llm.hosts import judge_urls, url_path
 from lakestar.llm.mixing import mix_sources
 from lakestar.llm.near_duplicates import near_duplicates
 from lakestar.llm.page_text import extract_text
+from lakestar.llm.personal_data import find_personal_data
 from lakestar.llm.quality import resample
 from lakestar.llm.repeated_passages import repeated_passages
 from lakestar.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -109,3 +110,23 @@ def passages_in_several_documents(spark: SparkSession, root: str) -> DataFrame:
     return spans.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("passages"),
         F.array_sort(F.collect_set("other_id")).alias("other_ids"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts and digest of pattern matches, and all spans."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    order = F.expr("array('email', 'ip', 'card', 'phone')")
+
+    def joined(spans: Column) -> Column:
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), F.array_position(order, s["kind"]).alias("turn"), s["end"].alias("end"),
+            s["kind"].alias("kind"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = {f"n_{kind}": count(kind) for kind in ("email", "ip", "card", "phone")}
+    return found.withColumns(counts).select(
+        "doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
+        joined(F.concat("base", "added")).alias("spans"), joined(F.col("added")).alias("added"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from lakestar.llm.words import byte_flags, slices, text_buffer, word_hashes
 
 #: Slots of the table of known pieces, and pieces after which it starts anew.
-SLOTS, REMEMBERED = 1 << 22, 3_000_000
+SLOTS, REMEMBERED = 1 << 22, 2_000_000
 
 _LETTER = byte_flags(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", others=False)
 _WHITE = byte_flags(b" \t\n\v\f\r", others=False)
@@ -137,4 +137,4 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         texts = texts.fill_null("")
-        return [ids for a, b in slices(texts, 8 << 20) for ids in self._slice(texts.slice(a, b - a))]
+        return [ids for a, b in slices(texts) for ids in self._slice(texts.slice(a, b - a))]
