@@ -26,7 +26,7 @@ def word_count(text: Column) -> Column:
 def letter_share(text: Column) -> Column:
     """Quality weight of a text: the share of letters and white space, 0.1 at least."""
     letters = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", ""))
-    return F.greatest(F.coalesce(letters / F.length(text), F.lit(0.0)), F.lit(0.1))
+    return F.greatest(F.coalesce(F.try_divide(letters, F.length(text)), F.lit(0.0)), F.lit(0.1))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:

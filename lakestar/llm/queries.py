@@ -106,10 +106,7 @@ def quality_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def passages_in_several_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with passages that other documents have too: the spans and those documents."""
-    spans = repeated_passages(read_table(spark, root, "documents"))
-    return spans.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("passages"),
-        F.array_sort(F.collect_set("other_id")).alias("other_ids"))
+    return repeated_passages(read_table(spark, root, "documents"))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:

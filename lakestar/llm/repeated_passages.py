@@ -117,11 +117,11 @@ def _extend(a: np.ndarray, b: np.ndarray, i: int, j: int) -> tuple[int, int]:
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """(doc_id, start, end, other_id) for passages of ``least`` or more words in two documents.
+    """(doc_id, passages, other_ids) for documents that share ``least`` or more words in a row.
 
-    ``start`` and ``end`` count the document's words, runs of anything but ASCII white space
-    with A-Z as a-z.  Each passage is given for both documents.  A passage in many documents
-    ties each of them to a neighbour in sorted order, not to all others.  Null, empty and
+    ``passages`` are (start, end) in the document's words, runs of anything but ASCII white
+    space with A-Z as a-z.  A passage in many documents ties each of them to neighbours in
+    sorted order, not to all others; ``other_ids`` are those neighbours.  Null, empty and
     shorter texts have no passages, and repeats within one document do not count.  Rows that
     repeat a doc_id are one document.  Other columns are ignored; no rows give no rows.
     """
@@ -150,24 +150,33 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     texts = docs.groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["a", "b", "in_a", "in_b"]
+        spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("in_a", spans), ("in_b", spans)])
         for batch in batches:
             rows = []
             for one in range(batch.num_rows):
                 row = {name: batch.column(name)[one].as_py() for name in batch.schema.names}
                 a, b = _words(row["text_a"]), _words(row["text_b"])
+                found = set()
                 for match in row["matches"]:
                     shift, upto = match["diagonal"], -1
                     for i in match["places"]:
-                        if i < upto:
-                            continue
-                        start, upto = _extend(a, b, i, i - shift)
-                        if upto - start >= least:
-                            rows.append((row["a"], start, upto, row["b"]))
-                            rows.append((row["b"], start - shift, upto - shift, row["a"]))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)],
-                ["doc_id", "start", "end", "other_id"])
-
-    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .mapInArrow(extend, "doc_id long, start int, end int, other_id long").distinct())
+                        if i >= upto:
+                            start, upto = _extend(a, b, i, i - shift)
+                            if upto - start >= least:
+                                found.add((start, upto, shift))
+                if found:
+                    sides = [[{"start": start - shift * side, "end": end - shift * side}
+                              for start, end, shift in sorted(found)] for side in (0, 1)]
+                    rows.append(dict(zip(names, (row["a"], row["b"], *sides), strict=True)))
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    spans = "array<struct<start:int,end:int>>"
+    shared = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+              .mapInArrow(extend, f"a long, b long, in_a {spans}, in_b {spans}"))
+    shared = cut(shared)
+    return (shared.select(F.col("a").alias("doc_id"), F.col("b").alias("other_id"), F.col("in_a").alias("passages"))
+            .union(shared.select("b", "a", "in_b")).groupBy("doc_id")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages")))).alias("passages"),
+                 F.array_sort(F.collect_set("other_id")).alias("other_ids")))
