@@ -29,7 +29,7 @@ from lakestar.llm.frames import cut, map_batches, partitions
 from lakestar.llm.huffman import Code, code_lengths
 from lakestar.llm.word_tokenizer import WordTokenizer
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 

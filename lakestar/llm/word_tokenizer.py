@@ -17,7 +17,7 @@ import pyarrow as pa
 from lakestar.llm.words import byte_flags, slices, text_buffer, word_hashes
 
 #: Slots of the table of known pieces, and pieces after which it starts anew.
-SLOTS, REMEMBERED = 1 << 22, 2_000_000
+SLOT_BITS, REMEMBERED = 21, 1_000_000
 
 _LETTER = byte_flags(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", others=False)
 _WHITE = byte_flags(b" \t\n\v\f\r", others=False)
@@ -56,7 +56,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.places = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
+        self.keys, self.places = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.int32)
         self.ids, self.ends, self.n_ids, self.n = np.zeros(1 << 20, np.int32), np.zeros(1 << 20, np.int64), 0, 0
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
@@ -108,7 +108,7 @@ class WordTokenizer:
         if self.n > REMEMBERED:
             self._forget()
         hashes = word_hashes(raw, starts, ends, fold_case=False) | np.uint64(1)
-        slots = (hashes >> np.uint64(42)).astype(np.int64)
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         places = self.places[slots]
         new = np.flatnonzero(self.keys[slots] != hashes)
         bounds = np.searchsorted(starts, offsets)
@@ -122,7 +122,7 @@ class WordTokenizer:
             learnt = self._learn([data[a:b] for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist(),
                                                             strict=True)])
             places[new] = learnt[inverse]
-            self.keys[own >> np.uint64(42)], self.places[own >> np.uint64(42)] = own, learnt
+            self.keys[own >> np.uint64(64 - SLOT_BITS)], self.places[own >> np.uint64(64 - SLOT_BITS)] = own, learnt
         begin = self.ends[places]
         lengths = self.ends[places + 1] - begin
         total = np.concatenate([[0], np.cumsum(lengths)])

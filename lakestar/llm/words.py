@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 # Bytes of text handled at once: keeps the working arrays inside the CPU caches.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def byte_flags(characters: bytes, others: bool = True) -> np.ndarray:
@@ -53,7 +53,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * SLICE_BYTES)
+            size = max(n, SLICE_BYTES + 1)
             self.up, self.down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
         return self.up, self.down
 
