@@ -70,9 +70,8 @@ def is_blank_number_text(text: Column | str) -> Column:
 
 
 def whole_number_text_ok(text: Column | str) -> Column:
-    """True when trimmed text is blank (see is_blank_number_text) or a whole number."""
-    t = F.trim(_col(text))
-    return is_blank_number_text(text) | t.rlike(_WHOLE_NUMBER)
+    """True when trimmed text is blank (see is_blank_number_text) or a whole number that fits a long."""
+    return is_blank_number_text(text) | whole_number(text).isNotNull()
 
 
 def whole_number(text: Column | str) -> Column:

@@ -1,20 +1,18 @@
 """Dense surrogate keys that scale: no single-partition ROW_NUMBER over a table.
 
-``assign_dense_keys`` numbers rows 1..N (plus an offset) in a total order.  The
-order is cut into ranges at boundaries taken from a small sample; every range is
-numbered by its own window task, and a prefix sum of the per-range counts (a
-table with one row per range) gives each range its starting key.
+``assign_dense_keys`` numbers rows 1..N (plus an offset) in a total order.  The order is cut
+into blocks of natural ids, each numbered by its own window task; a running sum of the block
+sizes gives each block its first key.  The same plan serves every size.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-_SAMPLES_PER_RANGE = 200
+#: Natural ids that fall into one block.
+IDS_PER_BLOCK = 1 << 18
 
 
 def max_surrogate_key(dim: DataFrame, key: str) -> DataFrame:
@@ -22,70 +20,28 @@ def max_surrogate_key(dim: DataFrame, key: str) -> DataFrame:
     return dim.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("max_key"))
 
 
-def _literal(value, data_type) -> Column:
-    if value is None:
-        return F.lit(None).cast(data_type)
-    return F.lit(str(value) if not isinstance(value, (int, float)) else value).cast(data_type)
-
-
-def _range_index(df: DataFrame, order_cols: list[str], boundaries: list) -> Column:
-    """Index of the range a row falls in: the number of boundaries <= its order tuple.
-
-    Built as a balanced tree of struct comparisons, so a row does log2(#ranges)
-    comparisons inside whole-stage code generation.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = F.struct(*[F.col(c) for c in order_cols])
-    bounds = [
-        F.struct(*[_literal(b[c], types[c]).alias(c) for c in order_cols]) for b in boundaries
-    ]
-
-    def tree(lo: int, hi: int) -> Column:
-        # Answer lies in [lo, hi]; bounds[i] separates range i from i + 1.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row < bounds[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
-def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str,
-                      offset: int = 0,
-                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                      at_most: int | None = None) -> DataFrame:
+def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, offset: int = 0,
+                      counted: DataFrame | None = None,
+                      ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """Add ``key_col`` = offset + position (1-based) of each row in ``order_cols`` order.
 
-    ``order_cols`` must be non-null and must order the rows totally, or keys of
-    tied rows are arbitrary.  ``at_most`` is a known upper bound on the rows
-    (such as the source table's row count); when it fits one range, the rows
-    are numbered by one window task with no extra pass.  Otherwise two small
-    actions run first: a count and a sample that places range boundaries.
+    ``order_cols`` must be non-null and order the rows totally, or keys of tied rows are
+    arbitrary.  The first whole-number column among them is the natural id; a block is a
+    range of ids together with one value of each column before it.  ``counted`` may name a
+    cheaper frame with the same rows to take the block sizes from, such as the records before
+    names were joined to them.
     """
-    if at_most is not None and at_most <= rows_per_range:
-        whole = Window.orderBy(*order_cols)
-        return df.withColumn(key_col, (F.lit(offset) + F.row_number().over(whole)).cast("long"))
-    n = df.count()
-    ranges = max(1, math.ceil(n / rows_per_range))
-    boundaries: list = []
-    if ranges > 1:
-        fraction = min(1.0, _SAMPLES_PER_RANGE * ranges / n)
-        sample = (df.select(*order_cols).sample(fraction=fraction, seed=7)
-                  .orderBy(*order_cols).collect())
-        picks = [sample[i * len(sample) // ranges] for i in range(1, ranges)]
-        for row in picks:
-            if not boundaries or tuple(row) != tuple(boundaries[-1]):
-                boundaries.append(row)
-    bucket = _range_index(df, order_cols, boundaries) if boundaries else F.lit(0)
-    ranged = df.withColumn("_range", bucket)
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(
-        "_range",
-        (F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)) + F.lit(offset)).alias("_start"),
-    )
-    # One row per range: its size is bounded by n / rows_per_range.
-    within = Window.partitionBy("_range").orderBy(*order_cols)
-    return (ranged.join(F.broadcast(starts), "_range")
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    at = next(i for i, c in enumerate(order_cols) if isinstance(kinds[c], IntegralType))
+    before, natural_id = order_cols[:at], order_cols[at]
+    block: Column = F.floor(F.col(natural_id) / ids_per_block).cast("long")
+
+    sizes = (df if counted is None else counted).groupBy(*before, block.alias("_block")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(*before, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*before, "_block", (
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.lit(offset)).alias("_start"))
+    within = Window.partitionBy(*before, "_block").orderBy(*order_cols)
+    return (df.withColumn("_block", block).join(starts, [*before, "_block"])
             .withColumn(key_col, (F.col("_start") + F.row_number().over(within)).cast("long"))
-            .drop("_range", "_start"))
+            .select(*df.columns, key_col))

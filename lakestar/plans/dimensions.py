@@ -92,10 +92,10 @@ class Dimensions:
 
     def customer_versions(self, where: Column | None = None, offset: int = 0) -> DataFrame:
         """Keyed customer versions of the selected records (keys from ``offset`` + 1)."""
-        conformed = self.conform_customers(self.records("customer_records", where))
-        return assign_dense_keys(conformed, ["load_date", "customer_id", "valid_from"],
-                                 "customer_key", offset,
-                                 at_most=self.sources.row_count("customer_records"))
+        records = self.records("customer_records", where)
+        return assign_dense_keys(self.conform_customers(records),
+                                 ["load_date", "customer_id", "valid_from"],
+                                 "customer_key", offset, counted=records)
 
     def customers_all(self) -> DataFrame:
         return self.customer_versions()
@@ -123,10 +123,10 @@ class Dimensions:
             *[c for c in SUPPLIER_COLUMNS if c != "supplier_key"], *LINEAGE_COLUMNS)
 
     def supplier_versions(self, where: Column | None = None, offset: int = 0) -> DataFrame:
-        conformed = self.conform_suppliers(self.records("supplier_records", where))
-        return assign_dense_keys(conformed, ["load_date", "supplier_id", "valid_from"],
-                                 "supplier_key", offset,
-                                 at_most=self.sources.row_count("supplier_records"))
+        records = self.records("supplier_records", where)
+        return assign_dense_keys(self.conform_suppliers(records),
+                                 ["load_date", "supplier_id", "valid_from"],
+                                 "supplier_key", offset, counted=records)
 
     def suppliers_all(self) -> DataFrame:
         return self.supplier_versions()
@@ -159,7 +159,7 @@ class Dimensions:
         df = df.join(self.initial_supplier_names(), "supplier_id", "left")
         df = df.withColumn("valid_from_date", F.lit(STOCK_ITEM_VALID_FROM))
         keyed = assign_dense_keys(df, ["stock_item_id"], "stock_item_key",
-                                  at_most=self.sources.row_count("stock_items"))
+                                  counted=self.sources["stock_items"])
         return keyed.select(*STOCK_ITEM_COLUMNS, "supplier_id")
 
     def dates(self) -> DataFrame:

@@ -116,7 +116,8 @@ class WarehouseStore:
         Rows are sorted by ``sort_by`` within each file, so Parquet min / max
         statistics let readers skip row groups when they look up ids.
         """
-        df = df.repartition(partition)
+        # Small days share a task, and a large one is split over several.
+        df = df.hint("rebalance", F.col(partition))
         if sort_by:
             df = df.sortWithinPartitions(partition, *sort_by)
         (df.write.mode("overwrite")

@@ -85,8 +85,8 @@ def split_history_and_feed(spark: SparkSession, source_root: str, dest: str,
         feed = (rows.where(F.col("_day") > F.lit(cutoff)).drop("folder_date")
                 .withColumnRenamed("_day", "change_date"))
         write_snapshot(history, f"{dest}/history/{table}", sep="|")
-        (feed.repartition("change_date").write.mode("overwrite")
-         .options(header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+        (feed.hint("rebalance", F.col("change_date")).write.mode("overwrite")
+         .options(header=True, escape='"', timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
          .partitionBy("change_date").csv(f"{dest}/feed/{table}"))
         hist_n = history.count()
         feed_counts = feed.groupBy("change_date").count()

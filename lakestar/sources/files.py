@@ -18,7 +18,7 @@ from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType,
 from lakestar.functions import path_date
 
 # Timestamps are written with microseconds so a round trip keeps them exactly.
-_WRITE_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+_WRITE_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                   "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # Text that marks a missing value in the exports; an empty quoted string stays "".
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"',
@@ -111,7 +111,7 @@ def scan_change_feed(spark: SparkSession, root: str, table: str, schema: StructT
 
 def write_change_feed(df: DataFrame, root: str, table: str, sep: str = ",") -> None:
     """Write change rows as ``<root>/<table>/folder_date=<day>/`` text; empty days get no folder."""
-    (df.repartition("folder_date").write.mode("overwrite")
+    (df.hint("rebalance", F.col("folder_date")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**_WRITE_OPTIONS).option("sep", sep)
      .partitionBy("folder_date").csv(f"{root}/{table}"))
 
@@ -125,7 +125,7 @@ def land_csv(spark: SparkSession, src: str, dst: str, partition: str | None = No
              src_sep: str = "|", dst_sep: str = ",") -> None:
     """Copy delimited exports to comma-delimited text, keeping date folders."""
     df = _read_text(spark, src, src_sep)
-    writer = df.write.mode("overwrite").option("header", True).option("sep", dst_sep)
+    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("sep", dst_sep)
     if partition:
         writer = writer.partitionBy(partition)
     writer.csv(dst)

@@ -61,3 +61,11 @@ def test_dated_feed_exposes_folder_date(spark):
     _write(f"{root}/OrderDate=2020-03-05/part-0.txt", ROWS)
     df = files.scan_dated_feed(spark, root, schema, "OrderDate")
     assert df.where("folder_date = DATE'2020-03-05'").count() == 2
+
+
+def test_text_with_quotes_and_line_breaks_reads_back(spark, tmp_path):
+    from lakestar.sources.files import _read_text, write_snapshot
+    # Made-up names with everything that delimited text has to escape.
+    names = ['say "hi", ok', "back\\slash", "a|b", "two\nlines", '"', "plain"]
+    write_snapshot(spark.createDataFrame([(n,) for n in names], "name string"), str(tmp_path / "out"))
+    assert {r.name for r in _read_text(spark, str(tmp_path / "out"), "|").collect()} == set(names)

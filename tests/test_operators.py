@@ -15,22 +15,22 @@ D = dt.date
 T = dt.datetime
 
 
-def test_dense_keys_over_many_ranges_match_global_order(spark):
+def test_dense_keys_over_many_blocks_match_global_order(spark):
     rng = random.Random(3)
     loads = [D(1900, 1, 1)] + [D(2020, 1, d) for d in range(1, 6)]
     rows = [(rng.choice(loads), rng.randint(1, 400), T(2020, 1, 1) + dt.timedelta(seconds=i))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "load_date date, id long, valid_from timestamp_ntz")
     keyed = assign_dense_keys(df, ["load_date", "id", "valid_from"], "k", offset=10,
-                              rows_per_range=250)
+                              ids_per_block=30)
     got = sorted((r["load_date"], r["id"], r["valid_from"], r["k"]) for r in keyed.collect())
     expected = [(*r, 11 + i) for i, r in enumerate(sorted(rows))]
     assert got == expected
 
 
-def test_dense_keys_single_range_path(spark):
+def test_dense_keys_of_a_single_column(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "id long")
-    keyed = assign_dense_keys(df, ["id"], "k", offset=5, at_most=3)
+    keyed = assign_dense_keys(df, ["id"], "k", offset=5, counted=df)
     assert sorted((r["id"], r["k"]) for r in keyed.collect()) == [(1, 6), (2, 7), (3, 8)]
 
 
