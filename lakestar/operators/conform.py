@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.operators.sizing import broadcast_when
 from lakestar.operators.temporal import as_of_history, join_as_of
 from lakestar.sources.tables import distinct_rows, load_date
 
 
-def lookup_table(lookup_codes: DataFrame, lookup: str, id_name: str, label_name: str,
-                 source_rows: int) -> DataFrame:
+def lookup_table(lookup_codes: DataFrame, lookup: str, id_name: str, label_name: str) -> DataFrame:
     """``(id_name, label_name)`` pairs of one lookup of lookup_codes, names as stored.
 
     (lookup, code_id) identifies a lookup_codes row, so the pairs have unique
-    ids and the left join adds no rows.  ``source_rows`` is the row count of
-    lookup_codes, which bounds the pairs.
+    ids and the left join adds no rows.
     """
-    rows = (lookup_codes.where(F.col("lookup") == lookup)
+    return (lookup_codes.where(F.col("lookup") == lookup)
             .select(F.col("code_id").alias(id_name), F.col("code_name").alias(label_name)))
-    return broadcast_when(rows, source_rows)
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, key: Column | str, id_name: str) -> DataFrame:
@@ -32,16 +28,13 @@ def join_lookup(df: DataFrame, lookup: DataFrame, key: Column | str, id_name: st
 def geography_histories(sources) -> dict:
     """Per-table timelines of what was known on each load day (see ``as_of_history``).
 
-    A timeline has at most one row per source row, so each is broadcast when
-    its source table's row count is under the broadcast limit (geography is
-    small and does not grow with the sales data).
+    A timeline has at most one row per source row.
     """
     def hist(table, id_col, cols):
         rows = (sources[table].repartition(id_col)
                 .transform(lambda df: distinct_rows(df, table))
                 .withColumn("_loaded", load_date()))
-        timeline = as_of_history(rows, id_col, "_loaded", "valid_from", cols)
-        return broadcast_when(timeline, sources.row_count(table))
+        return as_of_history(rows, id_col, "_loaded", "valid_from", cols)
 
     return {
         "city": hist("cities", "city_id", ["city_name", "state_province_id"]),

@@ -36,7 +36,8 @@ FACT_DDL = ("order_date_key int, customer_key bigint, stock_item_key bigint, "
             "unit_price decimal(18,2), sales_order_path_date date")
 
 FIRST_FEED_DAY = CUTOFF + dt.timedelta(days=1)
-LAST_FEED_DAY = dt.date(2021, 4, 17)
+# Replays run at least through this day, and further where newer folders have landed.
+LAST_PLANNED_DAY = dt.date(2021, 4, 17)
 # Upper bound on rows per written file, so one busy day never makes one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -54,8 +55,10 @@ class WarehouseStore:
     def read(self, table: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
 
     def partition_days(self, table: str, partition: str) -> list[dt.date]:
         """Days of the ``partition=<day>`` folders of a table (one directory listing)."""
@@ -95,10 +98,13 @@ class WarehouseStore:
         in the newest stored load before ``day``: only that partition is read.
         """
         prior = [d for d in self.partition_days(table, "load_date") if d < day]
-        if not prior:
-            return 0
-        newest = self.spark.read.parquet(f"{self.path(table)}/load_date={max(prior).isoformat()}")
-        return int(newest.agg(F.max(key)).first()[0] or 0)
+        for newest in reversed(prior):
+            rows = self.spark.read.parquet(f"{self.path(table)}/load_date={newest.isoformat()}")
+            highest = rows.agg(F.max(key)).first()[0]
+            # A load that was rerun after its rows had gone has an empty partition.
+            if highest is not None:
+                return int(highest)
+        return 0
 
     def cursor(self) -> dt.date | None:
         df = self.read("load_cursor")
@@ -110,12 +116,20 @@ class WarehouseStore:
             .mode("append").parquet(self.path("load_cursor"))
 
     def write_partitions(self, df: DataFrame, table: str, partition: str,
-                         sort_by: list[str] | None = None) -> None:
+                         sort_by: list[str] | None = None,
+                         days: tuple[dt.date, dt.date] | None = None) -> None:
         """Replace the partitions present in ``df``; other partitions stay.
 
+        With ``days`` (first, last) every stored partition of that range is replaced: those
+        without rows in ``df`` become empty.
+
         Rows are sorted by ``sort_by`` within each file, so Parquet min / max
         statistics let readers skip row groups when they look up ids.
         """
+        stored = {day: self._files(table, partition, day)
+                  for day in (self.partition_days(table, partition) if days else [])
+                  if days[0] <= day <= days[1]}
+        empty = self.spark.createDataFrame([], df.drop(partition).schema)
         # Small days share a task, and a large one is split over several.
         df = df.hint("rebalance", F.col(partition))
         if sort_by:
@@ -124,6 +138,17 @@ class WarehouseStore:
          .option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy(partition).parquet(self.path(table)))
+        for day, files in stored.items():
+            if files & self._files(table, partition, day):
+                empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                    f"{self.path(table)}/{partition}={day.isoformat()}")
+
+    def _files(self, table: str, partition: str, day: dt.date) -> set[str]:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{self.path(table)}/{partition}={day.isoformat()}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = {status.getPath().getName() for status in fs.listStatus(folder)}
+        return {name for name in names if name.startswith("part-")}
 
     def write_table(self, df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE) \
@@ -134,6 +159,19 @@ def _store(spark: SparkSession, warehouse: str | None) -> WarehouseStore:
     return WarehouseStore(spark, warehouse or new_run_folder(spark, "warehouse"))
 
 
+def _stock_items(store: WarehouseStore, sources: Sources) -> DataFrame:
+    """Stored stock items, each with the supplier that its source names."""
+    owners = sources.distinct("stock_items").select("stock_item_id", "supplier_id")
+    return store.read("dim_stock_items").join(owners, "stock_item_id", "left")
+
+
+def last_feed_day(sources: Sources) -> dt.date:
+    """The newest day on which any source that loads read has landed, or the last planned day."""
+    landed = [sources[table].agg(F.max("folder_date")).first()[0] for table in
+              ("customer_records", "supplier_records", "sales_orders", "sales_order_lines")]
+    return max([LAST_PLANNED_DAY, *filter(None, landed)])
+
+
 def _customer_rows(df: DataFrame) -> DataFrame:
     return df.select(*dims.CUSTOMER_COLUMNS, *dims.LINEAGE_COLUMNS)
 
@@ -152,7 +190,7 @@ def build_initial(spark: SparkSession, source_root: str, warehouse: str,
                            "load_date", ["customer_id", "valid_from"])
     store.write_partitions(_supplier_rows(d.supplier_versions(initial)), "dim_suppliers",
                            "load_date", ["supplier_id", "valid_from"])
-    store.write_table(d.stock_items(), "dim_stock_items")
+    store.write_table(d.stock_items().select(*dims.STOCK_ITEM_COLUMNS), "dim_stock_items")
     store.write_table(d.dates(), "dim_date")
     backfill_sales(spark, source_root, store.root, cutoff)
     if store.cursor() is None:
@@ -167,9 +205,10 @@ def backfill_sales(spark: SparkSession, source_root: str, warehouse: str,
     sources = Sources(spark, source_root)
     facts = facts_mod.fact_sales(
         sources, store.versions("dim_customers", INITIAL_LOAD_DATE),
-        store.versions("dim_suppliers", INITIAL_LOAD_DATE), store.read("dim_stock_items"),
+        store.versions("dim_suppliers", INITIAL_LOAD_DATE), _stock_items(store, sources),
         last=cutoff, cutoff=cutoff)
-    store.write_partitions(facts, "fact_sales", "sales_order_path_date", ["order_id"])
+    store.write_partitions(facts, "fact_sales", "sales_order_path_date", ["order_id"],
+                           (dt.date.min, cutoff))
     return store
 
 
@@ -187,7 +226,7 @@ def load_dimensions(spark: SparkSession, source_root: str, warehouse: str,
              _supplier_rows)):
         offset = store.max_key_before(table, key, first)
         rows = shape(build(in_range, offset))
-        store.write_partitions(rows, table, "load_date", [nid, "valid_from"])
+        store.write_partitions(rows, table, "load_date", [nid, "valid_from"], (first, last))
         done = store.read_days(table, "load_date", first, last)
         written[table] = 0 if done is None else done.count()
     return written
@@ -197,10 +236,11 @@ def load_facts(spark: SparkSession, source_root: str, warehouse: str,
                first: dt.date, last: dt.date) -> None:
     """Write point-in-time facts of folders ``first``..``last`` from the stored dimensions."""
     store = WarehouseStore(spark, warehouse)
+    sources = Sources(spark, source_root)
     facts = facts_mod.fact_sales(
-        Sources(spark, source_root), store.versions("dim_customers", last),
-        store.versions("dim_suppliers", last), store.read("dim_stock_items"), first, last)
-    store.write_partitions(facts, "fact_sales", "sales_order_path_date", ["order_id"])
+        sources, store.versions("dim_customers", last), store.versions("dim_suppliers", last),
+        _stock_items(store, sources), first, last)
+    store.write_partitions(facts, "fact_sales", "sales_order_path_date", ["order_id"], (first, last))
 
 
 def written_facts(spark: SparkSession, warehouse: str, first: dt.date,
@@ -246,8 +286,8 @@ def daily_load(spark: SparkSession, source_root: str, warehouse: str,
 
 
 def replay(spark: SparkSession, source_root: str, warehouse: str,
-           last: dt.date = LAST_FEED_DAY, days_per_job: int = 1) -> WarehouseStore:
-    """Load from the stored cursor through ``last``, ``days_per_job`` days per job.
+           last: dt.date | None = None, days_per_job: int = 1) -> WarehouseStore:
+    """Load from the stored cursor through ``last`` (the last feed day), ``days_per_job`` days per job.
 
     After a stop at any point, calling it again resumes from the cursor and
     rewrites the half-loaded range, so the warehouse ends as after an
@@ -257,6 +297,7 @@ def replay(spark: SparkSession, source_root: str, warehouse: str,
     day = store.cursor()
     if day is None:
         raise RuntimeError("no load cursor; run the initial build first")
+    last = last or last_feed_day(Sources(spark, source_root))
     while day <= last:
         end = min(day + dt.timedelta(days=days_per_job - 1), last)
         load_range(spark, source_root, warehouse, day, end)
@@ -265,9 +306,10 @@ def replay(spark: SparkSession, source_root: str, warehouse: str,
 
 
 def replay_summary(store: WarehouseStore, first: dt.date = FIRST_FEED_DAY,
-                   last: dt.date = LAST_FEED_DAY) -> DataFrame:
-    """Per day: versions and facts written for it and the greatest keys after it."""
+                   last: dt.date | None = None) -> DataFrame:
+    """Per day up to ``last`` (the last one loaded): versions and facts written, greatest keys after it."""
     spark = store.spark
+    last = last or store.cursor() - dt.timedelta(days=1)
     days = spark.sql(f"SELECT explode(sequence(DATE'{first}', DATE'{last}')) AS process_date")
 
     def per_day(table, part, key=None, name="n"):
@@ -384,12 +426,13 @@ def daily_incremental_load(spark: SparkSession, root: str, day: dt.date = dt.dat
 
 
 def range_incremental_load(spark: SparkSession, root: str,
-                           first: dt.date = FIRST_FEED_DAY, last: dt.date = LAST_FEED_DAY,
+                           first: dt.date = FIRST_FEED_DAY, last: dt.date | None = None,
                            warehouse: str | None = None):
     """Load ``first``..``last`` in one job after the days before it; the range's facts."""
     store = _store(spark, warehouse)
     if store.cursor() is None:
         build_initial(spark, root, store.root)
+    last = last or last_feed_day(Sources(spark, root))
     if store.cursor() < first:
         replay(spark, root, store.root, first - dt.timedelta(days=1), days_per_job=366)
     load_range(spark, root, store.root, first, last)
@@ -404,7 +447,7 @@ def replay_daily_loads(spark: SparkSession, root: str, warehouse: str | None = N
     same as loading one day per job.
     """
     store = build_initial(spark, root, _store(spark, warehouse).root)
-    replay(spark, root, store.root, LAST_FEED_DAY, days_per_job)
+    replay(spark, root, store.root, days_per_job=days_per_job)
     return replay_summary(store)
 
 
@@ -412,7 +455,7 @@ def publish_warehouse_views(spark: SparkSession, root: str, warehouse: str | Non
                             days_per_job: int = 92):
     """Build and replay a warehouse, publish its views and count what clients see."""
     store = build_initial(spark, root, _store(spark, warehouse).root)
-    replay(spark, root, store.root, LAST_FEED_DAY, days_per_job)
+    replay(spark, root, store.root, days_per_job=days_per_job)
     publish_views(spark, root, store.root)
     return published_view_counts(spark)
 

@@ -1,17 +1,18 @@
 """Data quality checks on the sources, run before loading.
 
 Each check reads distinct source rows (exact repeats once), flags one output
-row per row and problem, and is a plain join / aggregation job.  Reference
-tables (cities, lookups) are fixed in size and broadcast after a size check.
+row per row and problem, and is a plain join / aggregation job.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.functions import CUTOFF, to_day, whole_number, whole_number_text_ok
-from lakestar.operators.sizing import broadcast_when
 from lakestar.sources.tables import (ROW_IDENTITY, SCHEMAS, VERSIONED_TABLES, Sources,
                                      distinct_rows)
 
@@ -29,14 +30,12 @@ def _with_copies(df: DataFrame, name: str) -> DataFrame:
 
 
 def _ids(sources: Sources, table: str, col: str, alias: str) -> DataFrame:
-    ids = sources[table].select(F.col(col).alias(alias)).distinct()
-    return broadcast_when(ids, sources.row_count(table))
+    return sources[table].select(F.col(col).alias(alias)).distinct()
 
 
 def _codes(sources: Sources, lookup: str, alias: str) -> DataFrame:
-    codes = (sources["lookup_codes"].where(F.col("lookup") == lookup)
-             .select(F.col("code_id").alias(alias)))
-    return broadcast_when(codes, sources.row_count("lookup_codes"))
+    return (sources["lookup_codes"].where(F.col("lookup") == lookup)
+            .select(F.col("code_id").alias(alias)))
 
 
 def _exists(df: DataFrame, ids: DataFrame, key: Column, alias: str, flag: str) -> DataFrame:
@@ -51,6 +50,14 @@ def _explode_problems(df: DataFrame, checks: list[tuple[str, Column]], keep: lis
     return (df.select(*keep, F.explode(F.array_compact(problems)).alias("problem")))
 
 
+def write_quarantine(rows: DataFrame, problems: DataFrame, keys: list[str], dest: str) -> None:
+    """Write distinct source rows to ``dest/flagged=true`` if they have problems, else ``dest/flagged=false``."""
+    bad = problems.select(*[F.col(k).alias(f"_{k}") for k in keys], F.lit(True).alias("_bad")).distinct()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    (rows.join(bad, same, "left").withColumn("flagged", F.coalesce("_bad", F.lit(False)))
+     .select(*rows.columns, "flagged").write.partitionBy("flagged").parquet(dest))
+
+
 def validate_customer_records(sources: Sources) -> DataFrame:
     """One row per distinct customer record and problem found."""
     rows = _with_copies(sources["customer_records"], "customer_records").withColumn(

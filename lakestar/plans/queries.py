@@ -18,7 +18,8 @@ from lakestar.operators.temporal import point_in_time_keys
 from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
 from lakestar.plans import quality, reports
-from lakestar.sources.tables import SOURCE_TABLES, Sources, distinct_rows
+from lakestar.session import new_run_folder
+from lakestar.sources.tables import ROW_IDENTITY, SOURCE_TABLES, Sources, distinct_rows
 from lakestar.plans.warehouse import SalesWarehouse
 
 # Days used when a query is run without its day parameter.
@@ -290,16 +291,25 @@ def _sources(spark, root):
     return Sources(spark, root)
 
 
+def _quarantined(spark, root, table, check):
+    """The problems that ``check`` finds; flagged and clean rows are written apart in a new folder."""
+    sources = _sources(spark, root)
+    problems = check(sources).checkpoint()
+    quality.write_quarantine(sources.distinct(table), problems, ROW_IDENTITY[table],
+                             new_run_folder(spark, "quarantine"))
+    return problems
+
+
 def validate_customer_records(spark, root):
-    return quality.validate_customer_records(_sources(spark, root))
+    return _quarantined(spark, root, "customer_records", quality.validate_customer_records)
 
 
 def validate_supplier_records(spark, root):
-    return quality.validate_supplier_records(_sources(spark, root))
+    return _quarantined(spark, root, "supplier_records", quality.validate_supplier_records)
 
 
 def validate_order_lines(spark, root):
-    return quality.validate_order_lines(_sources(spark, root))
+    return _quarantined(spark, root, "sales_order_lines", quality.validate_order_lines)
 
 
 def lines_in_other_folder(spark, root):

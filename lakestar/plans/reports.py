@@ -79,25 +79,28 @@ def sales_by_order(facts: DataFrame) -> DataFrame:
         "order_id", "order_date_key", "customer_key", *MEASURES)
 
 
+def by_member(facts: DataFrame, key: str, dim: DataFrame, attrs: list[str]) -> DataFrame:
+    """Sales of each member of a dimension.
+
+    Facts are reduced to one row per key before the join.  The distinct order count makes Spark
+    aggregate by (key, order) first, which spreads a hot member over many tasks.
+    """
+    per_key = facts.groupBy(key).agg(*measures())
+    return per_key.join(dim.select(key, *attrs), key, "left").select(key, *attrs, *MEASURES)
+
+
 def sales_by_customer(facts: DataFrame, customers_scd: DataFrame) -> DataFrame:
-    attrs = ["customer_id", "customer_name", "customer_category_name"]
-    out = by_order_key_attribute(facts, "customer_key", customers_scd, attrs, [],
-                                 ["customer_key", *attrs])
-    return out.select("customer_key", *attrs, *MEASURES)
+    return by_member(facts, "customer_key", customers_scd,
+                     ["customer_id", "customer_name", "customer_category_name"])
 
 
 def sales_by_product(facts: DataFrame, items: DataFrame) -> DataFrame:
-    attrs = ["stock_item_id", "color_name", "brand"]
-    out = by_line_key_attribute(facts, "stock_item_key", items, attrs, [],
-                                ["stock_item_key", *attrs])
-    return out.select("stock_item_key", *attrs, *MEASURES)
+    return by_member(facts, "stock_item_key", items, ["stock_item_id", "color_name", "brand"])
 
 
 def sales_by_supplier(facts: DataFrame, suppliers_scd: DataFrame) -> DataFrame:
-    attrs = ["supplier_id", "supplier_name", "supplier_category_name"]
-    out = by_line_key_attribute(facts, "supplier_key", suppliers_scd, attrs, [],
-                                ["supplier_key", *attrs])
-    return out.select("supplier_key", *attrs, *MEASURES)
+    return by_member(facts, "supplier_key", suppliers_scd,
+                     ["supplier_id", "supplier_name", "supplier_category_name"])
 
 
 def sales_by_category_year(facts: DataFrame, customers_scd: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from lakestar.sources.tables import Sources
 class SalesWarehouse:
     """Lazily built relations of the warehouse over one source root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sources: Sources | None = None):
         self.spark = spark
-        self.sources = Sources(spark, root)
+        self.sources = sources or Sources(spark, root)
         self.dims = dims.Dimensions(self.sources)
 
     # Dimensions feed several jobs of one query (key resolution, history views,
@@ -65,6 +65,14 @@ class SalesWarehouse:
         """The facts with customer keys only (supplier keys null), for customer reports."""
         return facts_mod.fact_sales(self.sources, self.customers, None, self.stock_items)
 
+    def store(self, dest: str) -> SalesWarehouse:
+        """Write the dimensions and the fact as Parquet tables below ``dest``, and use those from now on."""
+        for name, table in (("customers", "dim_customers"), ("suppliers", "dim_suppliers"),
+                            ("stock_items", "dim_stock_items"), ("dates", "dim_date"), ("fact_sales", "fact_sales")):
+            getattr(self, name).write.parquet(f"{dest}/{table}")
+            setattr(self, name, self.spark.read.parquet(f"{dest}/{table}"))
+        return self
+
     def star(self, facts: DataFrame | None = None) -> DataFrame:
         """Facts joined to the customer and supplier versions, stock items and calendar."""
         f = self.fact_sales if facts is None else facts
@@ -80,4 +88,6 @@ class SalesWarehouse:
         return (f.join(cust, "customer_key", "left").join(supp, "supplier_key", "left")
                 .join(items, "stock_item_key", "left")
                 .withColumn("year", F.year(d)).withColumn("quarter", F.quarter(d))
-                .withColumn("month", F.month(d)))
+                .withColumn("month", F.month(d))
+                .select(*facts_mod.FACT_COLUMNS, *cust.columns[1:], *items.columns[1:], *supp.columns[1:],
+                        "year", "quarter", "month"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions import CUTOFF, to_day, whole_number, whole_number_text_ok
+from lakestar.session import new_run_folder
 from lakestar.sources.files import write_snapshot
 from lakestar.sources.tables import SOURCE_TABLES, VERSIONED_TABLES, Sources
 
@@ -40,15 +41,16 @@ def typed_rows(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def land_exports(spark: SparkSession, source_root: str, dest: str,
+def land_exports(spark: SparkSession, source_root: str, dest: str | None = None,
                  tables=SOURCE_TABLES) -> DataFrame:
     """Land each table typed under ``dest/landed/<table>`` and rejects under ``dest/quarantine``.
 
     Feed tables keep folder_date as a partition.  Exact repeats are kept;
-    rejected rows keep their raw text and the reason.  Returns rows read,
+    rejected rows keep their raw text and the reason.  Without ``dest`` a new folder is taken.  Returns rows read,
     landed and rejected per table, counted from what was written.
     """
     sources = Sources(spark, source_root)
+    dest = dest or new_run_folder(spark, "landing")
     out = None
     for table in tables:
         raw = sources[table].withColumn("_reason", reject_reason(table))
@@ -69,7 +71,7 @@ def land_exports(spark: SparkSession, source_root: str, dest: str,
     return out
 
 
-def split_history_and_feed(spark: SparkSession, source_root: str, dest: str,
+def split_history_and_feed(spark: SparkSession, source_root: str, dest: str | None = None,
                            cutoff: dt.date = CUTOFF) -> DataFrame:
     """Write history (valid_from on or before ``cutoff``) and the change feed by change date.
 
@@ -78,6 +80,7 @@ def split_history_and_feed(spark: SparkSession, source_root: str, dest: str,
     are kept.  Returns the row count of every (table, phase, change date) group.
     """
     sources = Sources(spark, source_root)
+    dest = dest or new_run_folder(spark, "export")
     out = None
     for table in VERSIONED_TABLES:
         rows = sources[table].withColumn("_day", to_day("valid_from"))

@@ -18,7 +18,8 @@ from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType,
 from lakestar.functions import path_date
 
 # Timestamps are written with microseconds so a round trip keeps them exactly.
-_WRITE_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+_WRITE_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                  "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                   "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # Text that marks a missing value in the exports; an empty quoted string stays "".
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"',
@@ -93,20 +94,20 @@ def scan_change_feed(spark: SparkSession, root: str, table: str, schema: StructT
                      sep: str = ",") -> DataFrame:
     """Read a change feed laid out as ``<root>/<day>/<table>/`` or ``<root>/<table>/folder_date=<day>/``.
 
-    Returns the declared columns plus ``folder_date``; an empty frame when no
-    file matches either layout.
+    Where both layouts lie below ``root``, their rows are put together.  Returns the declared
+    columns plus ``folder_date``; no rows when no file matches either layout.
     """
+    out = spark.createDataFrame([], StructType(list(schema.fields)).add("folder_date", DateType()))
     for pattern in (f"{root}/*/{table}", f"{root}/{table}"):
         try:
             raw = _read_text(spark, pattern, sep)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 continue
             raise
         day = path_date(F.col("_metadata.file_path"), "folder_date")
-        return raw.select(*typed_columns(raw, schema), day.alias("folder_date"))
-    return spark.createDataFrame([], StructType(list(schema.fields)).add("folder_date",
-                                                                          DateType()))
+        out = out.unionByName(raw.select(*typed_columns(raw, schema), day.alias("folder_date")))
+    return out
 
 
 def write_change_feed(df: DataFrame, root: str, table: str, sep: str = ",") -> None:

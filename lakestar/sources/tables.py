@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakestar.functions import INITIAL_LOAD_DATE
+from lakestar.session import apply_warehouse_conf, checkpoint_root
 
 SOURCE_TABLES = (
     "sales_orders",
@@ -167,12 +168,15 @@ def load_date(folder_date: str = "folder_date"):
 
 @dataclass
 class Sources:
-    """Lazily read source tables below one root folder."""
+    """Lazily read source tables below one root folder, in a session set up for warehouse jobs."""
 
     spark: SparkSession
     root: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
-    _rows: dict[str, int] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self) -> None:
+        apply_warehouse_conf(self.spark)
+        checkpoint_root(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SOURCE_TABLES:
@@ -183,9 +187,3 @@ class Sources:
 
     def distinct(self, name: str) -> DataFrame:
         return distinct_rows(self[name], name)
-
-    def row_count(self, name: str) -> int:
-        """Rows of a source table (read from Parquet footers), remembered per instance."""
-        if name not in self._rows:
-            self._rows[name] = self[name].count()
-        return self._rows[name]

@@ -10,6 +10,7 @@ partitions, so a batch replayed after a failure rewrites the same data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,42 +141,39 @@ def maintain_dimension(spark: SparkSession, landing: str, table: str, source_roo
 def stream_facts(spark: SparkSession, landing: str, source_root: str, warehouse: str,
                  checkpoint: str, max_files_per_trigger: int | None = None,
                  cutoff: dt.date = CUTOFF) -> StreamingQuery:
-    """Produce incremental facts for every folder of order lines as it lands.
+    """Keep incremental facts complete while orders, lines and change rows land in any order.
 
-    For the folders in a batch, customer and supplier versions landed up to the
-    newest folder are merged into the dimensions first; then each folder's
-    facts are rebuilt from everything landed for it and its partition replaced.
+    All four feeds are streamed.  For each batch, the earliest folder that it touches is found,
+    customer and supplier versions landed from that day on are merged into the dimensions (a
+    late version moves all later keys), and then the facts of every landed folder from that day
+    on are rebuilt.  Whatever the batches, the result is that of loading all folders at once.
     """
     store = WarehouseStore(spark, warehouse)
     conform = dims.Dimensions(Sources(spark, source_root))
     items = conform.stock_items()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        days = [r[0] for r in batch.where(F.col("folder_date") > F.lit(cutoff))
-                .select("folder_date").distinct().collect()]
-        if not days:
+        first = batch.agg(F.min(load_date())).first()[0]
+        if first is None:
             return
-        first, last = min(days), max(days)
-        for table, (dim_table, _, _, _) in _DIMENSIONS.items():
-            stored = store.read(dim_table)
-            done = stored.agg(F.max("load_date")).first()[0] if stored is not None else None
-            feed = read_landed_static(spark, landing, table)
-            pending = feed.where(F.col("folder_date").isNull()
-                                 | (F.col("folder_date") <= F.lit(last)))
-            if done is not None:
-                # Re-merging the newest stored day is harmless and completes a partial day.
-                pending = pending.where(F.col("folder_date") >= F.lit(done))
-            merge_versions(pending, table, conform, store)
-        landed = _LandedSources(spark, landing, source_root)
-        facts = facts_mod.fact_sales(landed, store.versions("dim_customers", last),
-                                     store.versions("dim_suppliers", last), items,
-                                     first, last, cutoff)
-        facts = facts.where(F.col("sales_order_path_date").isin(days))
+        if any(store.read(dim_table) is None for dim_table, *_ in _DIMENSIONS.values()):
+            # Folders that landed before any version have no facts yet.
+            first = INITIAL_LOAD_DATE
+        for table in _DIMENSIONS:
+            rows = read_landed_static(spark, landing, table).where(load_date() >= F.lit(first))
+            merge_versions(rows, table, conform, store)
+        customers, suppliers = (store.read(dim_table) for dim_table, *_ in _DIMENSIONS.values())
+        if customers is None or suppliers is None:
+            return
+        facts = facts_mod.fact_sales(
+            _LandedSources(spark, landing, source_root), customers, suppliers, items,
+            max(first, cutoff + dt.timedelta(days=1)), cutoff=cutoff)
         store.write_partitions(facts, "fact_sales", "sales_order_path_date")
 
-    query = (read_landed(spark, landing, "sales_order_lines", max_files_per_trigger)
-             .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    folders = [read_landed(spark, landing, table, max_files_per_trigger).select("folder_date")
+               for table in (*_DIMENSIONS, "sales_orders", "sales_order_lines")]
+    query = (reduce(DataFrame.union, folders).writeStream.foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return run_available(query)
 
 
@@ -231,99 +229,38 @@ def current_customers(spark: SparkSession, dest: str) -> DataFrame:
 
 
 # -- daily sales totals ---------------------------------------------------------------------
-_ARRIVAL_SCHEMA = ("order_id long, is_order boolean, order_date date, order_line_id long, "
-                   "line_value decimal(38,2), has_price boolean")
-_DELTA_SCHEMA = ("order_date date, lines_delta long, orders_delta long, "
-                 "revenue_delta decimal(38,2), priced_delta long")
-_ORDER_STATE_SCHEMA = "order_date date, line_ids string, pending string"
-
-
 def stream_daily_sales_totals(spark: SparkSession, landing: str, state: str,
                               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Per-order-date sales totals that stay right as lines and orders land in any order.
 
-    Orders and lines are one stream keyed by order_id.  Spark's state store
-    keeps, per order, its date and the ids of lines already counted (repeats
-    count once), so each batch touches only the orders it brings.  Changes to
-    the totals are written per batch (replaced on replay); ``daily_sales_totals``
-    sums them.
+    Repeated lines and orders are dropped, and each line is matched with its order by a join of
+    both streams, whichever lands first.  Each batch writes sums per order for the lines that it
+    matched (replaced on replay); ``daily_sales_totals`` adds them up.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def _order_state(key, batches, state):
-        """Per-order state: the order's date once known and the line ids already counted.
-
-        Lines that arrive before their order wait in the state; when the order
-        arrives they are counted under its date.  Each emitted row is a change to
-        one date's totals, so totals are sums of the emitted rows.  Runs on one
-        order's rows only (a handful of lines), inside Spark's state store.
-        """
-        import json
-        from decimal import Decimal
-
-        import pandas as pd
-
-        if state.exists:
-            order_date, counted, pending = state.get
-            counted = set(json.loads(counted))
-            pending = json.loads(pending)
-        else:
-            order_date, counted, pending = None, set(), {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.is_order:
-                    if order_date is None and not pd.isna(row.order_date):
-                        order_date = row.order_date
-                else:
-                    line = str(int(row.order_line_id))
-                    if line not in counted and line not in pending:
-                        pending[line] = str(row.line_value) if row.has_price else None
-        out = []
-        if order_date is not None and pending:
-            values = [Decimal(v) for v in pending.values() if v is not None]
-            out.append({"order_date": order_date, "lines_delta": len(pending),
-                        "orders_delta": 0 if counted else 1,
-                        "revenue_delta": sum(values, Decimal(0)),
-                        "priced_delta": len(values)})
-            counted |= set(pending)
-            pending = {}
-        state.update((order_date, json.dumps(sorted(counted)), json.dumps(pending)))
-        yield pd.DataFrame(out, columns=["order_date", "lines_delta", "orders_delta",
-                                         "revenue_delta", "priced_delta"])
-
-    orders = read_landed(spark, landing, "sales_orders", max_files_per_trigger).select(
-        "order_id", F.lit(True).alias("is_order"), "order_date",
-        F.lit(None).cast("long").alias("order_line_id"),
-        F.lit(None).cast("decimal(38,2)").alias("line_value"),
-        F.lit(False).alias("has_price"))
-    lines = read_landed(spark, landing, "sales_order_lines", max_files_per_trigger).select(
-        "order_id", F.lit(False).alias("is_order"), F.lit(None).cast("date").alias("order_date"),
-        "order_line_id", line_value().cast("decimal(38,2)").alias("line_value"),
-        F.col("unit_price").isNotNull().alias("has_price"))
-    deltas = orders.unionByName(lines).groupBy("order_id").applyInPandasWithState(
-        _order_state, _DELTA_SCHEMA, _ORDER_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    orders = (read_landed(spark, landing, "sales_orders", max_files_per_trigger)
+              .where("order_date IS NOT NULL").select("order_id", "order_date").dropDuplicates(["order_id"]))
+    lines = (read_landed(spark, landing, "sales_order_lines", max_files_per_trigger)
+             .select("order_line_id", F.col("order_id").alias("line_order_id"),
+                     line_value().cast(REVENUE_TYPE).alias("value")).dropDuplicates(["order_line_id"]))
+    matched = lines.join(orders, F.col("line_order_id") == F.col("order_id"))
+    files = spark.sparkContext.defaultParallelism
 
     def keep(batch: DataFrame, epoch_id: int) -> None:
-        (batch.coalesce(spark.sparkContext.defaultParallelism)
-         .withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{state}/deltas"))
+        (batch.groupBy("order_date", "order_id")
+         .agg(F.count(F.lit(1)).alias("line_count"), F.sum("value").cast(REVENUE_TYPE).alias("revenue"))
+         .coalesce(files).withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/orders"))
 
-    query = (deltas.writeStream.outputMode("append").foreachBatch(keep)
+    query = (matched.writeStream.outputMode("append").foreachBatch(keep)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
 
 
 def daily_sales_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Totals per order date: the sum of all changes written by the stream."""
-    deltas = spark.read.parquet(f"{state}/deltas")
-    return deltas.groupBy("order_date").agg(
-        F.sum("lines_delta").cast("long").alias("line_count"),
-        F.sum("orders_delta").cast("long").alias("order_count"),
-        F.when(F.sum("priced_delta") > 0, F.sum("revenue_delta")).cast(REVENUE_TYPE)
-        .alias("revenue"))
+    """Totals per order date over everything that the stream has matched."""
+    return spark.read.parquet(f"{state}/orders").groupBy("order_date").agg(
+        F.sum("line_count").alias("line_count"), F.countDistinct("order_id").alias("order_count"),
+        F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
 
 
 def _mkdirs(spark: SparkSession, path: str) -> None:

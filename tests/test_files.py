@@ -69,3 +69,16 @@ def test_text_with_quotes_and_line_breaks_reads_back(spark, tmp_path):
     names = ['say "hi", ok', "back\\slash", "a|b", "two\nlines", '"', "plain"]
     write_snapshot(spark.createDataFrame([(n,) for n in names], "name string"), str(tmp_path / "out"))
     assert {r.name for r in _read_text(spark, str(tmp_path / "out"), "|").collect()} == set(names)
+
+
+def test_text_sources_give_the_typed_tables(spark, small_root, tmp_path):
+    from lakestar.sources.tables import Sources
+    from lakestar.sources.text_sources import TextSources
+    typed = Sources(spark, small_root)
+    files.write_change_feed(typed["countries"], str(tmp_path), "countries")
+    files.write_snapshot(typed["stock_items"], str(tmp_path / "stock_items"), ",")
+    text = TextSources(spark, str(tmp_path))
+    for name in ("countries", "stock_items"):
+        assert text[name].schema.names == typed[name].schema.names
+        assert text[name].exceptAll(typed[name]).isEmpty() and typed[name].exceptAll(text[name]).isEmpty()
+    assert text["cities"].isEmpty()
