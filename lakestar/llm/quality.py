@@ -21,10 +21,13 @@ from lakestar.llm.words import LETTERS_DIGITS, NOT_SPACE, shingle_hashes, slices
 BUCKET_BITS = 20
 #: Counts are added up in pieces of so many buckets.
 PIECE = 1 << 12
-#: Labelled good documents that the target model is fitted on, at most.
-TARGET_DOCUMENTS = 40_000
-#: Standard deviations by which a bucket's counts must differ between the models to matter.
-DEVIATIONS = 3.0
+#: Labelled documents that the models' choice of buckets and the target model rest on, at most.
+LABELLED_DOCUMENTS = 40_000
+#: Standard deviations by which a bucket's share of documents must differ between good and
+#: rejected ones to matter.
+DEVIATIONS = 5.0
+#: What is counted per bucket: n-grams of all and of good documents, and labelled documents.
+COUNTS = ("raw", "target", "good", "rejected")
 
 _KINDS = NOT_SPACE.astype(np.int8) + LETTERS_DIGITS
 
@@ -33,6 +36,7 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of the words, marks and pairs of both in runs of texts, and the text of each.
 
     Letters and digits make words; other characters up to the next space or word make marks.
+    Whichever word it is, a pair that follows on an equal pair of equal words has one bucket.
     """
     shift = np.uint64(64 - BUCKET_BITS)
     for start, end in slices(texts):
@@ -47,46 +51,68 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ends = np.flatnonzero(edge[1:] & (kind > 0)) + 1
         words, text = word_hashes(raw, starts, ends), np.searchsorted(offsets, starts, "right") - 1
         pairs, together = shingle_hashes(words, 2), text[1:] == text[:-1]
+        equal = words[1:] == words[:-1]
+        pairs[1:][equal[1:] & equal[:-1]] = 0
         yield (np.concatenate([words >> shift, pairs[together] >> shift]).astype(np.int64),
                np.concatenate([text, text[1:][together]]) + start)
 
 
-def fit_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
-    """Log ratio of target to raw probability per bucket, 0 where the counts can't tell.
+def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Log ratio of target to raw probability per bucket, 0 where the labels show no difference.
 
-    ``good`` (doc_id) names good documents; a fixed pseudo-random choice of at most
-    ``TARGET_DOCUMENTS`` of them is used.  The raw model covers all documents.
+    ``labels`` (doc_id, good) says which documents are good.  A fixed pseudo-random choice of
+    at most ``LABELLED_DOCUMENTS`` is used.  The raw model covers all documents.  Buckets are
+    chosen by documents, not by occurrences, so that a word often used in one text or in its
+    copies isn't taken for a mark of quality.  Without rejected documents, the n-grams of good
+    ones are compared with those of all.
     """
-    chosen = np.array([row[0] for row in good.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
-                       .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS).collect()], np.int64)
+    rows = (labels.where("doc_id IS NOT NULL AND good IS NOT NULL")
+            .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("good").alias("good"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS).collect())
+    known = [np.array([row["doc_id"] for row in rows if row["good"] == side], np.int64) for side in (True, False)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(1 << BUCKET_BITS, np.int32), np.zeros(1 << BUCKET_BITS, np.int32)
+        size = 1 << BUCKET_BITS
+        counts, seen = np.zeros((len(COUNTS), size), np.int32), np.zeros(2, np.int64)
         for batch in batches:
-            is_target = np.isin(batch.column("doc_id").to_numpy(zero_copy_only=False), chosen)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            sides = [np.isin(ids, own) for own in known]
+            seen += [side.sum() for side in sides]
             for buckets, text in _ngrams(batch.column("text")):
-                np.add.at(raw, buckets, 1)
-                np.add.at(target, buckets[is_target[text]], 1)
-        pieces = len(raw) // PIECE
+                np.add.at(counts[0], buckets, 1)
+                np.add.at(counts[1], buckets[sides[0][text]], 1)
+                for k, side in enumerate(sides, 2):
+                    own = side[text]
+                    np.add.at(counts[k], np.unique(text[own] * size + buckets[own]) % size, 1)
+        pieces = size // PIECE
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(pieces, dtype=np.int32)), pa.array([x.tobytes() for x in raw.reshape(pieces, PIECE)]),
-             pa.array([x.tobytes() for x in target.reshape(pieces, PIECE)])], ["piece", "raw", "target"])
+            [pa.array(np.arange(pieces, dtype=np.int32)), pa.array([seen.tobytes()] * pieces)]
+            + [pa.array([x.tobytes() for x in own.reshape(pieces, PIECE)]) for own in counts], ["piece", "seen", *COUNTS])
 
     def add(piece: pa.Table) -> pa.Table:
-        sums = [sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in piece.column(name))
-                for name in ("raw", "target")]
-        return pa.table({"piece": piece.column("piece")[:1], "raw": [sums[0].tobytes()], "target": [sums[1].tobytes()]})
-
-    counted = docs.select("doc_id", "text").mapInArrow(count, "piece int, raw binary, target binary")
-    # The two models have a fixed size of 16 MB together.
-    rows = sorted(counted.groupBy("piece").applyInArrow(add, "piece int, raw binary, target binary").collect())
-    raw, target = (np.concatenate([np.zeros(0), *(np.frombuffer(r[k], np.int64) for r in rows)]) for k in (1, 2))
-    if not target.sum():
+        sums = {"seen": sum(np.frombuffer(x.as_py(), np.int64) for x in piece.column("seen"))}
+        for name in COUNTS:
+            sums[name] = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in piece.column(name))
+        return pa.table({"piece": piece.column("piece")[:1]} | {name: [x.tobytes()] for name, x in sums.items()})
+
+    schema = ", ".join(["piece int", "seen binary", *(f"{name} binary" for name in COUNTS)])
+    counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, schema)
+    # The counts have a fixed size of 32 MB together.
+    pieces = sorted(counted.groupBy("piece").applyInArrow(add, schema).collect())
+    n_good, n_rejected = np.frombuffer(pieces[0]["seen"], np.int64).tolist() if pieces else (0, 0)
+    if not n_good:
         return np.zeros(1 << BUCKET_BITS, np.float32)
-    share = target.sum() / raw.sum()
+    raw, target, good, rejected = (np.concatenate([np.frombuffer(p[name], np.int64) for p in pieces]) for name in COUNTS)
+    share = target.sum() / max(raw.sum(), 1)
     expected = raw * share
-    surprise = np.abs(target - expected) / np.sqrt(np.maximum(expected * (1 - share), 1e-9))
-    return np.where((raw > 0) & (surprise > DEVIATIONS), np.log((target + 0.5) / (expected + 0.5)), 0).astype(np.float32)
+    if n_rejected:
+        either = (good + rejected) / (n_good + n_rejected)
+        differs = np.abs(good / n_good - rejected / n_rejected)
+        chance = np.sqrt(either * (1 - either) * (1 / n_good + 1 / n_rejected))
+    else:
+        differs, chance = np.abs(target - expected), np.sqrt(expected * (1 - share))
+    telling = differs > DEVIATIONS * np.maximum(chance, 1e-9)
+    return np.where(telling, np.log((target + 0.5) / (expected + 0.5)), 0).astype(np.float32)
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -122,21 +148,23 @@ def top_by_key(rows: DataFrame, k: int) -> DataFrame:
             .unionByName(parted).drop("step"))
 
 
-def resample(docs: DataFrame, labels: DataFrame, least: float = -2.0, sharpness: float = 10.0,
+def resample(docs: DataFrame, labels: DataFrame, least: float = -1.0, sharpness: float = 10.0,
              seed: int = 0) -> DataFrame:
     """(doc_id, log_weight, key, kept) for every row of ``docs`` (doc_id, text).
 
-    ``labels`` (doc_id, quality, toxic) name good documents: quality 1 and not toxic.  As many
+    ``labels`` (doc_id, quality, toxic) name good documents, of quality 1 and not toxic, and
+    rejected ones, of quality 0 or toxic; rows that say neither are left out.  As many
     documents are kept as have a log weight above ``least``.  Which ones is sampled without
     replacement by weight to the power of ``sharpness``: the keys are the scaled log weights
     plus Gumbel noise, fixed by seed and doc_id, and the largest stay.
 
-    Null and empty texts have weight 1, and so has every text where no label is known.
-    Rows that repeat a doc_id are judged one by one.  Other columns are ignored; no rows give
-    no rows.
+    Null and empty texts have weight 1, and so has every text where no good document
+    is known.  Rows that repeat a doc_id are judged one by one.  Other columns are ignored; no
+    rows give no rows.
     """
-    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0")
+    known = labels.selectExpr(
+        "doc_id", "CASE WHEN quality = 0 OR toxic = 1 THEN false WHEN quality = 1 THEN true END AS good")
     even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(2**53)
-    scored = cut(log_weights(docs, fit_ratios(docs, good))
+    scored = cut(log_weights(docs, fit_ratios(docs, known))
                  .withColumn("key", F.col("log_weight") * sharpness - F.log(-F.log(even))))
     return top_by_key(scored, scored.where(F.col("log_weight") > least).count())

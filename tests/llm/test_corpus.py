@@ -97,6 +97,25 @@ def test_quality_of_held_out_documents(spark):
     assert resample(docs.limit(0), known).count() == 0
 
 
+def test_quality_learns_from_rejected_documents(spark):
+    # Made-up text: bad documents hold one of two odd words, or repeat a word that no other has.
+    rnd = random.Random(6)
+    rows, labels = [], []
+    for i in range(1600):
+        words = [f"word{rnd.randint(0, 300)}" for _ in range(60)]
+        if i % 8 == 0:
+            words[rnd.randrange(60)] = rnd.choice(["grumble", "mutter"])
+        if i % 8 == 1:
+            words[20:40] = [f"only{i}"] * 20
+        rows.append((i, " ".join(words)))
+        if i < 1200:
+            labels.append((i, int(i % 8 != 1), int(i % 8 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame([*labels, (1300, None, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in resample(docs, known).collect()}
+    assert sum(kept[i] == (i % 8 > 1) for i in range(1200, 1600)) >= 392
+
+
 def test_patterns_equal_plain_searches():
     plain = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda d, m: True),
