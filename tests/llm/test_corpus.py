@@ -178,6 +178,28 @@ def test_page_lines_leave_out_what_is_no_text():
     assert page_lines(None) == page_lines("") == []
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<article><p class="ad">Buy<p>Two<p>Three</article><p>After', ["Two", "Three", "After"]),
+    ('<ul><li class="share">Send<li>One<ul><li class="ad">Buy</ul><li>Two</ul><p>Three', ["One", "Two", "Three"]),
+    ('<div><p class="ad">Buy</div><p>One', ["One"]),
+    ('<div><span class="ad">Buy</div><p>One', ["One"]),
+    ('<head><title>T</title><body><p>One', ["One"]),
+    ('<table><tr><td class="ad">Buy<td>One<tr class="ad"><td>Buy<tr><td>Two</table>Three', ["One", "Two", "Three"]),
+    ('<table class="ad"><tr><td>Buy</table><p>One', ["One"]),
+    ('<nav><table><tr><td>Menu</nav><p>One', ["One"]),
+    ('<article class="post category-social"><p>One</article>', ["One"]),
+    ('<article class="comment">One</article>', ["One"]),
+    ('<div class="layout has-sidebar"><p>One</div>', ["One"]),
+    ('<div class="sidebar"><p>Menu</p><main><p>One</main></div>', ["Menu", "One"]),
+    ('<p>Menu</p><form class="social"><article><p>One story</article></form>', ["Menu", "One story"]),
+    ('<p>A long story in plain marks</p><div id="comments"><article>Me too</article></div>',
+     ["A long story in plain marks"]),
+    ('<div class="site-footer">End</div><p>One', ["One"]),
+])
+def test_asides_end_where_their_elements_do(html, text):
+    assert [line for line, _ in page_lines(html)] == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines(list("axbyc"), list("zabqc")) == {0, 2, 4}
     assert shared_lines([], ["a"]) == set()
