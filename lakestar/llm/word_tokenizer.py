@@ -4,7 +4,8 @@ Such a tokenizer first splits a text, and never merges across a split.  Between
 space and the character before it there is always a split, and so there is between an ASCII
 letter and ASCII punctuation.  A text's ids are therefore those of its pieces, and a worker
 has to ask the library for new pieces only.  Texts with white space beyond ASCII, with two
-white-space characters in a row or with one at the end are encoded as they are.
+white-space characters in a row or with one at the end are encoded as they are, and so are
+those that hold an added token such as <|endoftext|>, which the library looks for first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lakestar.llm.words import byte_flags, slices, text_buffer, word_hashes
 
@@ -48,7 +50,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.size = max(vocabulary.values()) + 1
         self.after_space = np.zeros(self.size, bool)
@@ -99,6 +101,8 @@ class WordTokenizer:
         filled = offsets[1:] > offsets[:-1]
         uneven = sums[offsets[1:]] > sums[offsets[:-1]]
         uneven[filled] |= white[last[filled]]
+        for token in self.added:
+            uneven |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
 
         cut = white.copy()
         cut[1:] |= _LETTER[raw[:-1]] & _MARK[raw[1:]]

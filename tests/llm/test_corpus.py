@@ -38,12 +38,12 @@ def test_code_round_trip(counts):
 
 @needs_tokenizer
 def test_word_tokenizer_equals_the_library():
+    from tokenizers import Tokenizer
     rnd = random.Random(0)
     pieces = ["a", "Th", " ", " ", " ", "\n", "'s", "1", "é", ",", "!!", "\t", "\u00a0", "\u3000", "日", "<|endoftext|>"]
     texts = [None, ""] + ["".join(rnd.choices(pieces, k=rnd.randint(1, 12))) for _ in range(5000)]
-    tokenizer = WordTokenizer(TOKENIZER)
-    whole = tokenizer.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-    assert [x.tolist() for x in tokenizer.encode(pa.array(texts, pa.string()))] == [x.ids for x in whole]
+    whole = Tokenizer.from_file(TOKENIZER).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [x.tolist() for x in WordTokenizer(TOKENIZER).encode(pa.array(texts, pa.string()))] == [x.ids for x in whole]
 
 
 @needs_tokenizer
