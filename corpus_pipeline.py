@@ -31,8 +31,8 @@ def good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each document."""
-    return _only(docs, near_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
+    """Keep one document of each group that shares 80% of its shingles, and one row of each document."""
+    return _only(docs, near_duplicates(docs, percent=80).where("kept")).dropDuplicates(["doc_id"])
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -39,3 +39,13 @@ def test_stages_take_effect(spark, tmp_path):
     assert 300 not in single and 10 in single
     assert single - clean == {301} & single
     assert mixed <= clean and corpus_pipeline.run(spark, str(tmp_path)).count() >= len(mixed)
+
+
+def test_near_copies_of_80_percent_are_one(spark):
+    # Made-up texts of 96 shingles: the second shares 86 of 106 with the first, the third 75 of 117.
+    base = [f"w{i}" for i in range(100)]
+    edited = [*base[:30], "x", *base[31:70], "y", *base[71:]]
+    far = [w if i % 20 else "z" for i, w in enumerate(base)]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited)), (3, " ".join(far))],
+                                 "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()} == {1, 3}
