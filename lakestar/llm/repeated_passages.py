@@ -3,8 +3,8 @@
 Only suffixes that start at minimisers are kept: of every ``WINDOW`` runs of ``SEED`` words,
 the one with the smallest hash.  Equal passages select equal minimisers, so a passage of
 ``WINDOW + SEED - 1`` = 50 words always has one in common with its copy.  The suffixes are
-sorted and each is compared with the one before it; where both begin alike, the match is
-extended to the left and right over the whole texts.
+sorted and each is compared with the nearest ones of other documents on both sides; where two
+begin alike, the match is extended to the left and right over the whole texts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.llm.frames import cut, partitions
@@ -71,33 +71,44 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sorted suffixes that begin alike; and the partition's first and last suffix."""
-    part, last = TaskContext.get().partitionId(), None
-    names = ["part", "edge", "first", "a", "a_at", "b", "b_at"]
+    """Pairs of sorted suffixes that begin alike: each with the nearest of another document on both sides.
 
-    def rows(edge: int, first: np.ndarray, a: np.ndarray, a_at: np.ndarray, b: np.ndarray,
-             b_at: np.ndarray) -> pa.RecordBatch:
-        n = len(first)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, part, np.int32)), pa.array(np.full(n, edge, np.int32)), pa.array(first), pa.array(a),
-             pa.array(a_at), pa.array(b), pa.array(b_at)], names)
+    Rows with a ``turn`` are the suffixes at the partition's edges instead, up to the nearest
+    of another document, for a comparison with those of the partitions beside it.
+    """
+    part, held, turn, begun = TaskContext.get().partitionId(), None, 0, False
+    names = ["part", "turn", "first", "a", "a_at", "b", "b_at"]
+
+    def rows(turns: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(turns), part, np.int32)), pa.array(turns)]
+                                          + [pa.array(c) for c in columns], names)
 
     for batch in batches:
         first, doc, at = (batch.column(k).to_numpy() for k in ("first", "doc_id", "at"))
         if not len(first):
             continue
-        if last is None:
-            yield rows(0, first[:1], doc[:1], at[:1], doc[:1], at[:1])
-        else:
-            first, doc, at = (np.concatenate([x, y]) for x, y in zip(last, (first, doc, at), strict=True))
-        # A document's own suffixes may stand side by side: take the last one of another document.
+        known = 0
+        if held is not None:
+            known = len(held[0])
+            first, doc, at = (np.concatenate([x, y]) for x, y in zip(held, (first, doc, at), strict=True))
+        # A document's own suffixes may stand side by side: such a run meets the ends of the runs beside it.
         begins = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (doc[1:] != doc[:-1])]))
-        other = np.repeat(begins, np.diff(np.append(begins, len(first)))) - 1
-        pair = np.flatnonzero((other >= 0) & (first[other] == first))
-        yield rows(1, first[pair], doc[pair], at[pair], doc[other[pair]], at[other[pair]])
-        last = first[-1:], doc[-1:], at[-1:]
-    if last is not None:
-        yield rows(2, last[0], last[1], last[2], last[1], last[2])
+        ends = np.append(begins[1:], len(first))
+        before, after = np.repeat(begins - 1, ends - begins), np.repeat(ends, ends - begins)
+        back = known + np.flatnonzero(before[known:] >= 0)
+        ahead = np.flatnonzero((after >= known) & (after < len(first)))
+        own, other = np.concatenate([back, ahead]), np.concatenate([before[back], after[ahead]])
+        alike = first[own] == first[other]
+        own, other = own[alike], other[alike]
+        yield rows(np.full(len(own), -1), first[own], doc[own], at[own], doc[other], at[other])
+        if not begun and len(begins) > 1:
+            begun, edge = True, slice(0, begins[1] + 1)
+            yield rows(np.arange(begins[1] + 1), first[edge], doc[edge], at[edge], doc[edge], at[edge])
+        # The last run may go on, and has yet to meet the next one.
+        start = max(0, int(begins[-1]) - 1)
+        held, turn = (first[start:], doc[start:], at[start:]), turn + start
+    if held is not None:
+        yield rows(turn + np.arange(len(held[0])), *held, *held[1:])
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -130,16 +141,14 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     order = ["first", "second", "third", "doc_id", "at"]
     suffixes = docs.mapInArrow(_suffixes, "first long, second long, third long, doc_id long, at int")
+    neighbours = "part int, turn long, first long, a long, a_at int, b long, b_at int"
     found = cut(cut(suffixes).repartitionByRange(partitions(docs), *order).sortWithinPartitions(*order).mapInArrow(
-        _neighbours, "part int, edge int, first long, a long, a_at int, b long, b_at int"))
-
-    # Two rows for each partition: its first suffix follows the last one of the partition before.
-    before = Window.orderBy("part", "edge")
-    edges = found.where("edge <> 1").select(
-        "edge", "first", "a", "a_at", F.lag("first").over(before).alias("other"), F.lag("a").over(before).alias("b"),
-        F.lag("a_at").over(before).alias("b_at")).where("edge = 0 AND first = other AND a <> b")
-    pairs = (found.where("edge = 1 AND a <> b").select("a", "a_at", "b", "b_at")
-             .union(edges.select("a", "a_at", "b", "b_at")))
+        _neighbours, neighbours))
+
+    # A few rows for each partition: its first suffixes follow the last ones of the partition before.
+    edges = (found.where("turn >= 0").select("part", "turn", "first", F.col("a").alias("doc_id"), F.col("a_at").alias("at"))
+             .repartition(1).sortWithinPartitions("part", "turn").mapInArrow(_neighbours, neighbours))
+    pairs = found.union(edges).where("turn < 0").select("a", "a_at", "b", "b_at")
     # One match on each diagonal is enough to start from.
     pairs = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
                           F.when(F.col("a") < F.col("b"), F.col("a_at")).otherwise(F.col("b_at")).alias("i"),

@@ -105,6 +105,21 @@ def test_repeated_passages_cover_shared_runs(docs, texts, spark):
     assert found == {i: [(len(own[i]), len(own[i]) + 60)] for i in range(0, 40, 4)}
 
 
+@pytest.mark.parametrize("batch_rows", [3, 1000])
+def test_every_occurrence_of_a_passage_is_found(spark, batch_rows):
+    passage = " ".join(f"p{i}" for i in range(120))
+    # The first document holds the passage twelve times, between words of its own.
+    many = " ".join(f"{passage} own{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, many), (2, f"a {passage} b")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        found = {r.doc_id: [(p.start, p.end) for p in r.passages] for r in repeated_passages(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == {1: [(121 * i, 121 * i + 120) for i in range(12)], 2: [(1, 121)]}
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, exact_duplicates, repeated_passages])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
