@@ -216,6 +216,27 @@ def test_pages_lose_the_lines_of_their_template(spark):
     assert found[50].text == "" and found[51].text == "Site name Alone All rights reserved"
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_near_copies_show_no_template(spark, parts):
+    # Made-up stories of six paragraphs; each has exact copies and copies with one other paragraph.
+    rows, texts = [], {}
+    for story in range(3):
+        for copy in range(12):
+            own = [" ".join(f"s{story}p{p}w{w}" for w in range(15)) for p in range(6)]
+            if copy % 2:
+                own[copy % 6] = " ".join(f"s{story}edit{copy}w{w}" for w in range(15))
+            page = story * 100 + copy
+            texts[page] = " ".join(own)
+            rows.append((page, f"http://a.com/{story}/{copy:02}", "<div>Menu</div><p>" + "<p>".join(own) + "<div>Notice</div>"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) == len(rows) and {r.page_id: r.text for r in found} == texts
+
+
 def test_url_rules_and_reputation(spark):
     rows = [(i, f"http://bad.example.org/{i}", 1) for i in range(60)]
     rows += [(100 + i, f"http://Good.example.net/x{i}?a=b://c", 0) for i in range(60)]
