@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.contamination import contaminated_words
 from lakestar.llm.exact_duplicates import exact_duplicates
+from lakestar.llm.filter_audit import audit_filters
 from lakestar.llm.frames import map_batches, read_table
 from lakestar.llm.hosts import judge_urls, url_path
+from lakestar.llm.line_rules import clean_lines
 from lakestar.llm.mixing import mix_sources
 from lakestar.llm.near_duplicates import near_duplicates
 from lakestar.llm.page_text import extract_text
 from lakestar.llm.personal_data import find_personal_data
 from lakestar.llm.quality import resample
 from lakestar.llm.repeated_passages import repeated_passages
+from lakestar.llm.token_alignment import align_tokens
 from lakestar.llm.token_files import ids_crc32, read_token_files, write_token_files
 from lakestar.session import new_run_folder
 
@@ -39,6 +42,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near duplicates and whether it is the one to keep."""
     return near_duplicates(read_table(spark, root, "documents"))
@@ -127,3 +135,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumns(counts).select(
         "doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
         joined(F.concat("base", "added")).alias("spans"), joined(F.col("added")).alias("added"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual their pairs are."""
+    return align_tokens(read_table(spark, root, "documents"), tokenizer_file(), piece_model_file())
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes from each source, for every order of the filters."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each document's words, marks and repeats, and whether it stays after line cleaning."""
+    return clean_lines(read_table(spark, root, "documents")).drop("cleaned")

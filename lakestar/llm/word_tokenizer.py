@@ -1,11 +1,14 @@
-"""Whole texts encoded by a byte-level BPE of the tokenizers library, each piece once.
+"""Whole texts encoded by a tokenizer of the tokenizers or sentencepiece library, each piece once.
 
-Such a tokenizer first splits a text, and never merges across a split.  Between single white
+A byte-level BPE first splits a text, and never merges across a split.  Between single white
 space and the character before it there is always a split, and so there is between an ASCII
 letter and ASCII punctuation.  A text's ids are therefore those of its pieces, and a worker
 has to ask the library for new pieces only.  Texts with white space beyond ASCII, with two
 white-space characters in a row or with one at the end are encoded as they are, and so are
 those that hold an added token such as <|endoftext|>, which the library looks for first.
+
+No piece of a sentencepiece model has a space after another character, so a text's ids are
+those of its runs of spaces, each with the word that follows.
 """
 
 from __future__ import annotations
@@ -44,12 +47,16 @@ def _wide_space(raw: np.ndarray) -> np.ndarray:
 
 
 class WordTokenizer:
-    """Encodes Arrow arrays of texts with the tokenizer in a JSON file."""
+    """Encodes Arrow arrays of texts with the tokenizer in a JSON file.
 
-    def __init__(self, path: str) -> None:
+    With ``plain``, the strings of added tokens are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.size = max(vocabulary.values()) + 1
@@ -65,10 +72,9 @@ class WordTokenizer:
         """The library's ids of each text."""
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[bytes]) -> np.ndarray:
-        """Store the ids of new pieces and give their places."""
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of new pieces, the number of each piece's ids, and the order in which they come."""
         spaced = np.array([p.startswith(b" ") for p in pieces], bool)
-        places = np.empty(len(pieces), np.int32)
         led, rest = np.flatnonzero(spaced), np.flatnonzero(~spaced)
         joined = [b"".join([pieces[i] for i in led[k:k + 1000].tolist()]).decode() for k in range(0, len(led), 1000)]
         found = self.whole(joined)
@@ -78,19 +84,24 @@ class WordTokenizer:
             raise ValueError("this tokenizer merges across spaces")
         others = self.whole([pieces[i].decode() for i in rest.tolist()])
         lengths = np.concatenate([np.diff(np.append(starts, len(ids))), [len(x) for x in others]]).astype(np.int64)
-        ids = np.concatenate([ids, *others])
+        return np.concatenate([ids, *others]), lengths, np.concatenate([led, rest])
+
+    def _learn(self, pieces: list[bytes]) -> np.ndarray:
+        """Store the ids of new pieces and give their places."""
+        ids, lengths, order = self._encode_pieces(pieces)
+        places = np.empty(len(pieces), np.int32)
         if self.n_ids + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.int32)])
         if self.n + len(pieces) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(pieces)), np.int64)])
         self.ids[self.n_ids:self.n_ids + len(ids)] = ids
         self.ends[self.n + 1:self.n + 1 + len(pieces)] = self.n_ids + np.cumsum(lengths)
-        places[np.concatenate([led, rest])] = np.arange(self.n, self.n + len(pieces), dtype=np.int32)
+        places[order] = np.arange(self.n, self.n + len(pieces), dtype=np.int32)
         self.n_ids, self.n = self.n_ids + len(ids), self.n + len(pieces)
         return places
 
-    def _slice(self, texts: pa.Array) -> list[np.ndarray]:
-        raw, offsets = text_buffer(texts)
+    def _cuts(self, texts: pa.Array, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Flags of bytes where pieces start, and of texts to be encoded as they are."""
         white = _WHITE[raw]
         before = np.zeros(len(raw), bool)
         before[1:] = white[:-1]
@@ -106,7 +117,12 @@ class WordTokenizer:
 
         cut = white.copy()
         cut[1:] |= _LETTER[raw[:-1]] & _MARK[raw[1:]]
-        cut[offsets[:-1][filled]] = True
+        return cut, uneven
+
+    def _slice(self, texts: pa.Array) -> list[np.ndarray]:
+        raw, offsets = text_buffer(texts)
+        cut, uneven = self._cuts(texts, raw, offsets)
+        cut[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(raw))
         if self.n > REMEMBERED:
@@ -142,3 +158,33 @@ class WordTokenizer:
         """The ids of each text; null counts as empty."""
         texts = texts.fill_null("")
         return [ids for a, b in slices(texts) for ids in self._slice(texts.slice(a, b - a))]
+
+
+class PieceTokenizer(WordTokenizer):
+    """Encodes Arrow arrays of texts with a sentencepiece model.
+
+    Each text starts with the space that the library would put before it.
+    """
+
+    def __init__(self, path: str) -> None:
+        from sentencepiece import SentencePieceProcessor
+        self.model = SentencePieceProcessor(model_file=path)
+        self.size = self.model.get_piece_size()
+        self.space = self.model.piece_to_id("\u2581")
+        if any("\u2581" in piece.lstrip("\u2581") for piece in map(self.model.id_to_piece, range(self.size))):
+            raise ValueError("this model has pieces with a space inside")
+        self._forget()
+
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        # The library adds no space to an empty text.
+        return [np.array(ids or [self.space], np.int32)
+                for ids in self.model.encode([text[1:] for text in texts], num_threads=1)]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = self.whole([piece.decode() for piece in pieces])
+        return np.concatenate(found), np.array([len(x) for x in found], np.int64), np.arange(len(pieces))
+
+    def _cuts(self, texts: pa.Array, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cut = raw == 0x20
+        cut[1:] &= raw[:-1] != 0x20
+        return cut, np.zeros(len(texts), bool)
