@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.frames import cut, text_or_empty
 
-FILTERS = "ABCDE"
+STEPS = 5
 MIN_WORDS, MIN_DISTINCT, MAX_CAPITALS = 50, 65, 5
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 WHITE = " \t\n\v\f\r"
@@ -23,9 +23,8 @@ WALK = """
 WITH RECURSIVE steps AS (
   SELECT part, cells, '' AS prefix, 0 AS step, 0 AS applied, 0 AS bit FROM {cells}
   UNION ALL
-  SELECT part, cells, concat(prefix, letter), step + 1, applied | steps.bit, letters.bit
-  FROM steps JOIN {letters} letters ON NOT contains(prefix, letter)
-  WHERE step < 5
+  SELECT part, cells, concat(prefix, substr('ABCDE', next, 1)), step + 1, applied | bit, shiftleft(1, next - 1)
+  FROM (SELECT *, explode(filter(sequence(1, 5), i -> NOT contains(prefix, substr('ABCDE', i, 1)))) AS next FROM steps)
 ),
 effects AS (
   SELECT part, prefix, step, bit,
@@ -108,16 +107,15 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     cells = cut(mask_cells(docs, labels).groupBy("part").agg(
         F.collect_list(F.struct("mask", "docs", "good", "toxic")).alias("cells")))
-    letters = spark.createDataFrame([(letter, 1 << k) for k, letter in enumerate(FILTERS)], "letter string, bit int")
     # 326 prefixes for each part soon pass the million rows that a recursion may make unless told otherwise.
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        steps = cut(spark.sql(WALK, cells=cells, letters=letters))
+        steps = cut(spark.sql(WALK, cells=cells))
     finally:
         spark.conf.set(ROW_LIMIT, limit)
-    whole = steps.where(F.col("step") == len(FILTERS)).select("part", F.col("prefix").alias("filter_order"))
-    orders = whole.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(FILTERS))))).withColumn(
+    whole = steps.where(F.col("step") == STEPS).select("part", F.col("prefix").alias("filter_order"))
+    orders = whole.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(STEPS)))).withColumn(
         "prefix", F.expr("left(filter_order, step)"))
     return (orders.join(steps, ["part", "prefix", "step"])
             .withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "bit")))

@@ -5,13 +5,12 @@ smallest hash of each bin is kept, and empty bins borrow from bins that a fixed
 names (optimal densification).  Documents that agree on all bins of a band meet in a bucket
 and are tied to the bucket's smallest document only, so a bucket of n documents gives n - 1
 candidate edges.  The candidate edges split the corpus into clusters that hold every likely
-link; inside a cluster, links are confirmed on the full shingle sets.
+link; inside a cluster, sets that share one of their rarest shingles are compared in full.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from functools import partial
 
 import numpy as np
@@ -27,6 +26,10 @@ BANDS, ROWS = 40, 8
 BINS = BANDS * ROWS
 #: Shingles that one block of a large cluster holds on average.
 BLOCK_SHINGLES = 300_000
+#: Documents that it holds at most, on average.
+BLOCK_DOCUMENTS = 20_000
+#: Sets in a block are first compared by their counts of hashes with equal leading bits.
+COUNT_BITS = 7
 
 _PROBES = np.stack([mix(np.arange(BINS, dtype=np.uint64) + np.uint64(1 + BINS * k)) % np.uint64(BINS)
                     for k in range(2048)]).astype(np.int64)
@@ -75,39 +78,86 @@ def _sets(batch: pa.RecordBatch, words: int) -> pa.RecordBatch:
          pa.array(sets, pa.binary())], ["doc_id", "cluster", "blocks", "shingles"])
 
 
-def _confirmed(pairs: pa.Table, percent: int) -> pa.Table:
+class _Sets:
+    """Shingle sets from small to large, each ordered from its rarest shingle on.
+
+    Sets that are similar enough share one of their first, rarest shingles.  Of a pair, the
+    larger set has to look up a few more of its own than the smaller one has to list.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        self.sets, self.percent = sets, percent
+        self.sizes = np.array([len(s) for s in sets])
+        # Sets differ in as many shingles at least as their counts by hash differ.
+        self.counts = np.stack([np.bincount(s >> np.uint64(64 - COUNT_BITS), minlength=1 << COUNT_BITS).astype(np.int32)
+                                for s in sets])
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        _, shingle, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rarity = np.empty(len(n), np.int64)
+        rarity[np.argsort(n, kind="stable")] = np.arange(len(n))
+        order = np.lexsort((rarity[shingle], owner))
+        shingle, place = rarity[shingle[order]], np.arange(len(owner)) - (np.cumsum(self.sizes) - self.sizes)[owner]
+        listed = place <= self.sizes[owner] + (-2 * percent * self.sizes[owner]) // (100 + percent)
+        asked = np.flatnonzero(place <= self.sizes[owner] + (-percent * self.sizes[owner]) // 100)
+        # Lists of sets by shingle, one after the other; lists go from small to large sets.
+        keys = shingle[listed] * len(sets) + owner[listed]
+        order = np.argsort(keys)
+        keys, self.listed, self.places = keys[order], owner[listed][order], place[listed][order]
+        # What each set has to look up: smaller sets, but not too small ones, with that shingle.
+        least = np.searchsorted(self.sizes, -(-percent * self.sizes // 100))
+        base, asking = shingle[asked] * len(sets), owner[asked]
+        begin, end = np.searchsorted(keys, base + least[asking]), np.searchsorted(keys, base + asking)
+        some = begin < end
+        self.lookups = zip(asking[some].tolist(), place[asked][some].tolist(), begin[some].tolist(), end[some].tolist(),
+                           strict=True)
+
+    def possible(self, i: int, place: int, begin: int, end: int) -> np.ndarray:
+        """Listed sets that can be similar to set i if this shingle is the rarest they share."""
+        found = self.listed[begin:end]
+        sizes = self.sizes[found]
+        most = np.minimum(sizes - self.places[begin:end], self.sizes[i] - place)
+        return found[(100 + self.percent) * most >= self.percent * (sizes + self.sizes[i])]
+
+    def near(self, i: int, found: np.ndarray) -> np.ndarray:
+        """Those of some sets whose counts allow them to be similar to set i."""
+        both = self.sizes[found] + self.sizes[i]
+        apart = np.abs(self.counts[found] - self.counts[i]).sum(1)
+        return found[(100 + self.percent) * (both - apart) >= 2 * self.percent * both]
+
+    def similar(self, i: int, j: int) -> bool:
+        small, large = self.sets[j], self.sets[i]
+        at = np.searchsorted(large, small)
+        at[at == len(large)] = 0
+        shared = int((large[at] == small).sum())
+        return 100 * shared >= self.percent * (len(small) + len(large) - shared)
+
+
+def _confirmed(tile: pa.Table, percent: int) -> pa.Table:
     """Links within one tile as a forest: (a, b) ties b's group to a; groups stay apart unless
     two of their sets are similar enough.  A pair whose groups are one already is skipped."""
-    ids = pairs.column("doc_id").to_numpy()
-    halves = pairs.column("half").to_numpy()
-    sets = [np.frombuffer(s.as_py(), np.uint64) for s in pairs.column("shingles")]
-    sizes = np.array([len(s) for s in sets])
-    order = np.argsort(sizes, kind="stable")
-    ids, halves, sizes, sets = ids[order], halves[order], sizes[order], [sets[i] for i in order]
-    signatures = np.stack([bin_minima(s) for s in sets])
-    group = np.arange(len(ids))
-    links = []
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("shingles")]
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    ids, halves = tile.column("doc_id").to_numpy()[order], tile.column("half").to_numpy()[order]
     crossing = halves.min() != halves.max()
-    for i in range(len(ids)):
-        # Only sets of up to size / similarity can be similar enough.
-        end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
-        if end <= i + 1:
-            continue
-        agree = (signatures[i + 1:end] == signatures[i]).mean(1)
-        # Six standard deviations below the asked similarity; short sets give few samples.
-        least = percent / 100 - 6 * math.sqrt(0.25 / min(BINS, int(sizes[i])))
-        ahead = i + 1 + np.flatnonzero(agree >= least)
-        if crossing:
-            ahead = ahead[halves[ahead] != halves[i]]
-        for j in ahead[np.argsort(-agree[ahead - i - 1], kind="stable")].tolist():
-            if group[i] == group[j]:
-                continue
-            at = np.searchsorted(sets[j], sets[i])
-            at[at == len(sets[j])] = 0
-            shared = int((sets[j][at] == sets[i]).sum())
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
+    index = _Sets([sets[i] for i in order], percent)
+    group, compared = np.arange(len(ids)), np.full(len(ids), -1)
+    links = []
+    for i, place, begin, end in index.lookups:
+        # The nearest in size first, then more and more: mostly one of the first ties the groups.
+        width = 16
+        while end > begin:
+            start = max(begin, end - width)
+            if (group[index.listed[start:end]] != group[i]).any():
+                near = index.possible(i, place, start, end)
+                near = near[(group[near] != group[i]) & (compared[near] != i)]
+                if crossing:
+                    near = near[halves[near] != halves[i]]
+                compared[near] = i
+                for j in index.near(i, near)[::-1].tolist():
+                    if group[i] != group[j] and index.similar(i, j):
+                        links.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+            end, width = start, 4 * width
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -138,7 +188,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5) -> DataF
     clusters = cut(connected_components(edges)
                    .join(filled.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node"))
     load = clusters.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     members = clusters.join(load, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
     sets = map_batches(docs.join(members, "doc_id"),

@@ -6,8 +6,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from lakestar.llm import near_duplicates as module
 from lakestar.llm.exact_duplicates import exact_duplicates
 from lakestar.llm.near_duplicates import near_duplicates
 from lakestar.llm.repeated_passages import repeated_passages
@@ -64,7 +67,6 @@ def test_near_duplicates_are_the_components_of_all_links(docs, texts):
 
 
 def test_large_cluster_is_compared_in_blocks(spark, monkeypatch):
-    from lakestar.llm import near_duplicates as module
     monkeypatch.setattr(module, "BLOCK_SHINGLES", 1000)
     rnd = random.Random(1)
     base = [f"w{i}" for i in range(200)]
@@ -130,3 +132,35 @@ def test_repeated_rows(spark, operator):
     text = " ".join(f"w{i}" for i in range(80))
     rows = operator(spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")).collect()
     assert {r.doc_id for r in rows} == {1, 2}
+
+
+def test_many_short_texts_that_are_nearly_similar(spark):
+    # Made-up error pages: each shares 6 of 8 shingles with all others, so none are linked.
+    rows = [(i, f"sorry the page you asked for could not be found {i}") for i in range(20_000)]
+    # And made-up notices that share 7 of 9 shingles: one group.
+    rows += [(30_000 + i, f"this shop is closed today but opens again at nine tomorrow {i}") for i in range(5000)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=77).collect()
+    assert sum(r.kept for r in found) == 20_001
+    assert {r.component_id for r in found if r.doc_id >= 30_000} == {30_000}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_links_of_similar_sizes_and_all_overlaps(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for _ in range(60):
+        base = rng.integers(0, 2**64, rng.integers(1, 60), dtype=np.uint64)
+        for _ in range(4):
+            keep = base[rng.random(len(base)) > rng.choice([0, 0.05, 0.2])]
+            sets.append(np.unique(np.concatenate([keep, rng.integers(0, 2**64, rng.integers(0, 4), dtype=np.uint64), base[:1]])))
+    own = [set(s.tolist()) for s in sets]
+    group = list(range(len(own)))
+    for i, a in enumerate(own):
+        for j, b in enumerate(own[:i]):
+            if 100 * len(a & b) >= percent * len(a | b):
+                group = [group[i] if g == group[j] else g for g in group]
+    tile = pa.table({"doc_id": range(len(own)), "half": [False] * len(own), "shingles": [s.tobytes() for s in sets]})
+    found = list(range(len(own)))
+    for link in module._confirmed(tile, percent).to_pylist():
+        found = [found[link["a"]] if g == found[link["b"]] else g for g in found]
+    assert [group.index(g) for g in group] == [found.index(g) for g in found]
