@@ -2,11 +2,15 @@
 
 Each stage is a function of (spark, docs, root): ``docs`` is what the stage before it kept,
 ``root`` the folder of the tables.  All but the last return the columns of ``docs``.
+
+Decisions refer to documents by doc_id.  Rows without one are left out by the first stage, and
+of rows that share one the second stage keeps a single row, chosen by its text.  Null texts are
+empty ones.  A table without rows gives no rows in any stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.contamination import contaminated_words
@@ -32,7 +36,9 @@ def good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its shingles, and one row of each document."""
-    return _only(docs, near_duplicates(docs, percent=80).where("kept")).dropDuplicates(["doc_id"])
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), *docs.columns))
+    single = _only(docs, near_duplicates(docs, percent=80).where("kept")).select("*", turn.alias("turn_of_doc_id"))
+    return single.where("turn_of_doc_id = 1").drop("turn_of_doc_id")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
