@@ -8,21 +8,9 @@ from pyspark.sql import functions as F
 from lakestar.llm.frames import cut
 
 
-#: A node with more than one in so many of all links is a hub.
-PARTS = 1000
-
-
-def _to_smallest_neighbour(links: DataFrame, n_links: int) -> DataFrame:
-    """Give every link (a, b) the smallest neighbour of a.
-
-    Hubs are fewer than PARTS, so they are sent to where their links are; the links of a hub
-    are never gathered in one task.
-    """
-    lowest = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
-    hubs = lowest.where(F.col("n") * PARTS > n_links).select("a", F.col("low").alias("hub_low"))
-    known = links.join(F.broadcast(hubs), "a", "left")
-    return (known.where("hub_low IS NOT NULL").select("a", "b", F.col("hub_low").alias("low"))
-            .union(known.where("hub_low IS NULL").join(lowest, "a").select("a", "b", "low")))
+def _lowest(links: DataFrame) -> DataFrame:
+    """The smallest neighbour of every node that has a smaller one."""
+    return links.groupBy("a").agg(F.min("b").alias("low"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,19 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of links bounded and turn each component into a star around its smallest node.
     An empty table of links gives an empty result; self links and repeats do no harm.
     """
+    # From here on a > b, so a node with very many links stands on the side of b.
     links = cut(links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-    state, n_links = None, links.count()
+    state = None
     while True:
-        both = links.union(links.select("b", "a"))
-        large = (_to_smallest_neighbour(both, 2 * n_links).where("b > a")
-                 .select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
-        # Every node now points at smaller ones only.
-        small = _to_smallest_neighbour(large, n_links)
+        # The second key makes both sides shuffle for this join; adaptive execution splits the
+        # partition of such a node only then.
+        turn = F.pmod(F.xxhash64("b"), F.lit(1 << 20)).alias("turn")
+        lowest = _lowest(links).withColumnRenamed("a", "b").select("*", turn)
+        large = (links.select("*", turn).join(lowest, ["b", "turn"], "left")
+                 .select("a", F.coalesce("low", "b").alias("b")).distinct())
+        small = large.join(_lowest(large), "a")
         links = cut(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                     .union(small.select("a", F.col("low").alias("b"))).distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state, n_links = now, now[0]
+        state = now
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select("b", "b")).distinct())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakestar.llm.contamination import contaminated_words
 from lakestar.llm.exact_duplicates import exact_duplicates
 from lakestar.llm.filter_audit import audit_filters
-from lakestar.llm.frames import map_batches, read_table
+from lakestar.llm.frames import read_table
 from lakestar.llm.hosts import judge_urls, url_path
 from lakestar.llm.line_rules import clean_lines
 from lakestar.llm.mixing import mix_sources
@@ -72,8 +72,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
             [batch.column("doc_id"), batch.column("start"), pa.array([len(x.as_buffer()) // 4 for x in ids], pa.int64()),
              ids_crc32(ids)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return map_batches(read_token_files(spark, folder), digest,
-                       "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, folder, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def main_page_text(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ A block decodes without any other, and within it each bit offset is a place to s
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -119,11 +119,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/code")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, summary: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+                     schema: str = "doc_id long, start long, ids binary") -> DataFrame:
     """(doc_id, start, ids) for every document of a folder of token files.
 
     ``ids`` are little-endian unsigned 32-bit integers in one binary value; ``start`` is the
-    number of ids of all documents before it.
+    number of ids of all documents before it.  A ``summary`` turns batches of such rows into
+    rows of ``schema`` right where they are decoded, so the ids need not leave the worker.
     """
     table = spark.read.parquet(f"{folder}/code").toArrow()
     used = table.column("id").to_numpy()
@@ -137,12 +139,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 sizes = np.array(row["n_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 ids = code.decode(row["bits"], np.array(row["offsets"]), int(ends[-1])).astype("<u4")
-                yield pa.RecordBatch.from_arrays(
+                rows = pa.RecordBatch.from_arrays(
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(row["first"] + ends - sizes),
                      pa.array([ids[a:b].tobytes() for a, b in zip(ends - sizes, ends, strict=True)], pa.binary())],
                     ["doc_id", "start", "ids"])
+                yield summary(rows) if summary else rows
 
-    return spark.read.parquet(f"{folder}/blocks").mapInArrow(decode, "doc_id long, start long, ids binary")
+    return spark.read.parquet(f"{folder}/blocks").mapInArrow(decode, schema)
 
 
 def ids_crc32(ids: pa.Array) -> pa.Array:
