@@ -16,6 +16,7 @@ back, which spreads a hot customer or stock item over many partitions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +41,18 @@ def _folder_range(first: dt.date | None, last: dt.date | None) -> Column:
     return cond
 
 
-def order_rows(sources: Sources, where: Column | None = None) -> DataFrame:
-    """Orders with the columns the facts need; the folder becomes sales_order_path_date."""
+def order_rows(sources: Sources, where: Column | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Orders with the columns the facts need, and ``more``; the folder becomes sales_order_path_date."""
     orders = sources["sales_orders"]
     if where is not None:
         orders = orders.where(where)
-    return orders.select("order_id", "customer_id", "order_date",
+    return orders.select("order_id", "customer_id", "order_date", *more,
                          F.col("folder_date").alias("sales_order_path_date"))
 
 
 def join_lines(sources: Sources, orders: DataFrame, line_where: Column | None = None,
-               same_folder: bool = True) -> DataFrame:
-    """Distinct order lines joined to their (keyed) order rows.
+               same_folder: bool = True, more: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct order lines, with the columns of facts and ``more``, joined to their (keyed) order rows.
 
     With ``same_folder`` the order must sit in the line's folder; otherwise any
     order with the line's order_id matches.  One hash partitioning of the
@@ -61,7 +62,7 @@ def join_lines(sources: Sources, orders: DataFrame, line_where: Column | None =
     if line_where is not None:
         lines = lines.where(line_where)
     lines = lines.select("order_line_id", F.col("order_id").alias("_oid"), "stock_item_id",
-                         "quantity", "unit_price", F.col("folder_date").alias("_line_folder"))
+                         "quantity", "unit_price", *more, F.col("folder_date").alias("_line_folder"))
     if same_folder:
         lines = (lines.repartition("_oid", "_line_folder")
                  .dropDuplicates(["_oid", "_line_folder", "order_line_id"]))
@@ -73,6 +74,12 @@ def join_lines(sources: Sources, orders: DataFrame, line_where: Column | None =
     return lines.join(orders, cond, "inner").drop("_oid", "_line_folder")
 
 
+def lines_in_other_folders(sources: Sources, orders: DataFrame, line_where: Column | None = None) -> DataFrame:
+    """Distinct order lines that landed in another folder than their order, joined to it."""
+    lines = join_lines(sources, orders, line_where, same_folder=False, more=("folder_date",))
+    return lines.where(F.col("folder_date") != F.col("sales_order_path_date")).drop("folder_date")
+
+
 def matched_lines(sources: Sources, line_where: Column | None = None,
                   order_where: Column | None = None, same_folder: bool = True) -> DataFrame:
     """Distinct order lines joined to their order (customer_id, order_date, folder)."""
@@ -113,8 +120,9 @@ def historical_facts(sources: Sources, orders: DataFrame, customers: DataFrame,
 def point_in_time_facts(sources: Sources, orders: DataFrame, customers: DataFrame,
                         suppliers: DataFrame | None, items: DataFrame,
                         line_where: Column | None = None,
-                        known_by_folder: bool = True) -> DataFrame:
-    """Facts keyed by the versions valid on the order date.
+                        known_by_folder: bool = True,
+                        join: Callable[[Sources, DataFrame, Column | None], DataFrame] = join_lines) -> DataFrame:
+    """Facts keyed by the versions valid on the order date, of the lines that ``join`` finds for the orders.
 
     With ``known_by_folder`` a version counts for a line only if it was loaded
     on or before the line's folder day (what a daily load could see); without
@@ -130,7 +138,7 @@ def point_in_time_facts(sources: Sources, orders: DataFrame, customers: DataFram
                                                     *VERSION_COLUMNS),
                                    "customer_id", "order_date", known, "customer_key")
     keyed_orders = orders.join(cust_keys, q_cols, "left")
-    lines = join_lines(sources, keyed_orders, line_where).join(
+    lines = join(sources, keyed_orders, line_where).join(
         _item_keys(items), "stock_item_id", "left")
     if suppliers is None:
         out = lines.withColumn("supplier_key", F.lit(None).cast("long"))
@@ -189,5 +197,11 @@ def restated_facts(sources: Sources, customers: DataFrame, suppliers: DataFrame,
                                known_by_folder=False)
 
 
+def missed_facts(sources: Sources, customers: DataFrame, suppliers: DataFrame, items: DataFrame) -> DataFrame:
+    """Facts of the lines that no folder load picks up, keyed with the final histories."""
+    return point_in_time_facts(sources, order_rows(sources), customers, suppliers, items,
+                               known_by_folder=False, join=lines_in_other_folders)
+
+
 __all__ = ["FACT_COLUMNS", "matched_lines", "historical_facts", "point_in_time_facts",
-           "fact_sales", "fact_sales_initial", "restated_facts"]
+           "fact_sales", "fact_sales_initial", "restated_facts", "missed_facts"]

@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from lakestar.functions import CUTOFF, INITIAL_LOAD_DATE
 from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
+from lakestar.plans.warehouse import SalesWarehouse
 from lakestar.session import new_run_folder
 from lakestar.sources.tables import Sources
 
@@ -155,6 +156,21 @@ class WarehouseStore:
             .parquet(self.path(table))
 
 
+def catch_up_facts(store: WarehouseStore, missed: DataFrame) -> int:
+    """Add those of ``missed`` facts to the stored fact that it lacks, and give their number.
+
+    Rows are appended to the partitions of their orders' folders; files already there are not
+    touched.  A second run finds every line stored and adds nothing.
+    """
+    key = ["sales_order_path_date", "order_line_id"]
+    new = missed.join(store.versions("fact_sales").select(*key), key, "left_anti").checkpoint(eager=True)
+    n = new.count()
+    if n:
+        (new.hint("rebalance", F.col("sales_order_path_date")).write.mode("append")
+         .partitionBy("sales_order_path_date").parquet(store.path("fact_sales")))
+    return n
+
+
 def _store(spark: SparkSession, warehouse: str | None) -> WarehouseStore:
     return WarehouseStore(spark, warehouse or new_run_folder(spark, "warehouse"))
 
@@ -462,3 +478,14 @@ def publish_warehouse_views(spark: SparkSession, root: str, warehouse: str | Non
 
 __all__ = ["WarehouseStore", "build_initial", "backfill_sales", "load_dimensions", "load_facts",
            "load_range", "daily_load", "replay", "replay_summary", "publish_views"]
+
+
+def catch_up_missed_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the fact of all loads, add the lines that the loads miss, and return what was added."""
+    store, built = _store(spark, warehouse), SalesWarehouse(spark, root)
+    store.write_partitions(built.fact_sales, "fact_sales", "sales_order_path_date")
+    missed = facts_mod.missed_facts(built.sources, built.customers, built.suppliers, built.stock_items)
+    missed = missed.checkpoint(eager=True)
+    catch_up_facts(store, missed)
+    key = ["sales_order_path_date", "order_line_id"]
+    return store.read("fact_sales").join(missed.select(*key), key, "left_semi").select(*facts_mod.FACT_COLUMNS)

@@ -17,7 +17,7 @@ from lakestar.operators.conform import join_lookup
 from lakestar.operators.temporal import point_in_time_keys
 from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
-from lakestar.plans import quality, reports
+from lakestar.plans import histories, order_reports, quality, reports
 from lakestar.session import new_run_folder
 from lakestar.sources.tables import ROW_IDENTITY, SOURCE_TABLES, Sources, distinct_rows
 from lakestar.plans.warehouse import SalesWarehouse
@@ -357,3 +357,34 @@ def bi_dashboard_measures(spark, root):
     w = _wh(spark, root)
     return reports.dashboard_measures(w.fact_sales, w.customers_scd, w.stock_items,
                                       w.suppliers_scd)
+
+
+# -- histories and order reports --------------------------------------------------
+def stock_item_versions(spark, root):
+    return histories.stock_item_versions(_wh(spark, root).dims).select(*histories.ITEM_VERSION_COLUMNS)
+
+
+def fact_sales_item_versions(spark, root):
+    wh = _wh(spark, root)
+    items = histories.stock_item_versions(wh.dims).checkpoint(eager=True)
+    return histories.item_version_facts(wh.sources, wh.customers, wh.suppliers, items)
+
+
+def customer_history_with_geography(spark, root):
+    return histories.customers_with_geography(_wh(spark, root).dims)
+
+
+def backorder_fulfilment(spark, root):
+    return order_reports.backorder_fulfilment(Sources(spark, root))
+
+
+def stock_items_bought_together(spark, root):
+    return order_reports.items_bought_together(Sources(spark, root))
+
+
+def sales_with_tax_by_month(spark, root):
+    return order_reports.sales_with_tax_by_month(Sources(spark, root))
+
+
+def salesperson_performance(spark, root):
+    return order_reports.salesperson_performance(Sources(spark, root))

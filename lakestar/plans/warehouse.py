@@ -16,6 +16,7 @@ from lakestar.functions import date_of_key
 from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
 from lakestar.sources.tables import Sources
+from lakestar.sources.text_sources import land_text_tables
 
 
 class SalesWarehouse:
@@ -91,3 +92,9 @@ class SalesWarehouse:
                 .withColumn("month", F.month(d))
                 .select(*facts_mod.FACT_COLUMNS, *cust.columns[1:], *items.columns[1:], *supp.columns[1:],
                         "year", "quarter", "month"))
+
+
+def warehouse_from_text(spark: SparkSession, text_root: str, dest: str, sep: str = ",") -> SalesWarehouse:
+    """Build and store the whole warehouse below ``dest`` from delimited text exports alone."""
+    land_text_tables(spark, text_root, f"{dest}/landed", sep)
+    return SalesWarehouse(spark, f"{dest}/landed").store(f"{dest}/warehouse")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions import CUTOFF, to_day, whole_number, whole_number_text_ok
 from lakestar.session import new_run_folder
-from lakestar.sources.files import write_snapshot
+from lakestar.sources.files import write_change_feed, write_snapshot
 from lakestar.sources.tables import SOURCE_TABLES, VERSIONED_TABLES, Sources
 
 # Columns that hold whole numbers as raw text (for example "2.0").
@@ -88,9 +88,7 @@ def split_history_and_feed(spark: SparkSession, source_root: str, dest: str | No
         feed = (rows.where(F.col("_day") > F.lit(cutoff)).drop("folder_date")
                 .withColumnRenamed("_day", "change_date"))
         write_snapshot(history, f"{dest}/history/{table}", sep="|")
-        (feed.hint("rebalance", F.col("change_date")).write.mode("overwrite")
-         .options(header=True, escape='"', timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-         .partitionBy("change_date").csv(f"{dest}/feed/{table}"))
+        write_change_feed(feed, f"{dest}/feed", table, day="change_date")
         hist_n = history.count()
         feed_counts = feed.groupBy("change_date").count()
         part = spark.createDataFrame([(table, "history", None, hist_n)],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType, LongType,
-                               StructType, TimestampNTZType)
+                               StringType, StructType, TimestampNTZType)
 
 from lakestar.functions import path_date
 
@@ -27,7 +27,12 @@ _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"',
 
 
 def _text_to(col: str, data_type) -> F.Column:
-    """Cast one text column to its declared type, reading 2.0 as 2 and NULL as null."""
+    """Cast one text column to its declared type, reading 2.0 as 2; text stays as it is.
+
+    The word NULL is a missing value in all columns but text ones.
+    """
+    if isinstance(data_type, StringType):
+        return F.col(col)
     raw = F.trim(F.col(col))
     missing = raw.isNull() | (F.upper(raw) == "NULL")
     if isinstance(data_type, (LongType, IntegerType)):
@@ -38,10 +43,8 @@ def _text_to(col: str, data_type) -> F.Column:
     elif isinstance(data_type, TimestampNTZType):
         # Seven fractional digits are cut to the six Spark keeps.
         value = F.regexp_replace(raw, r"(\.\d{6})\d+$", "$1").try_cast(data_type)
-    elif isinstance(data_type, (DateType, DecimalType)):
-        value = raw.try_cast(data_type)
     else:
-        return F.when(F.upper(raw) == "NULL", None).otherwise(F.col(col)).alias(col)
+        value = raw.try_cast(data_type)
     return F.when(missing | (raw == ""), None).otherwise(value).alias(col)
 
 
@@ -49,9 +52,9 @@ def _read_text(spark: SparkSession, path: str, sep: str) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS).option("sep", sep).csv(path)
 
 
-def typed_columns(raw: DataFrame, schema: StructType) -> list:
-    """Declared columns cast from text by (case-insensitive) name; absent ones are null."""
-    present = {c.lower(): c for c in raw.columns}
+def typed_columns(names: list[str], schema: StructType) -> list:
+    """Declared columns cast from the text columns ``names``, whatever their case; absent ones are null."""
+    present = {c.lower(): c for c in names}
     cols = []
     for f in schema.fields:
         if f.name.lower() in present:
@@ -65,7 +68,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: StructType,
                    sep: str = ",") -> DataFrame:
     """Read quoted CSV with a header and cast each declared column by name."""
     raw = _read_text(spark, path, sep)
-    return raw.select(*typed_columns(raw, schema))
+    return raw.select(*typed_columns(raw.columns, schema))
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -86,7 +89,7 @@ def scan_dated_feed(spark: SparkSession, root: str, schema: StructType, key: str
     Filters on ``folder_date`` prune folders, since the key is a partition column.
     """
     raw = _read_text(spark, root, sep)
-    return raw.select(*typed_columns(raw, schema),
+    return raw.select(*typed_columns(raw.columns, schema),
                       F.col(key).cast("date").alias("folder_date"))
 
 
@@ -106,15 +109,18 @@ def scan_change_feed(spark: SparkSession, root: str, table: str, schema: StructT
                 continue
             raise
         day = path_date(F.col("_metadata.file_path"), "folder_date")
-        out = out.unionByName(raw.select(*typed_columns(raw, schema), day.alias("folder_date")))
+        out = out.unionByName(raw.select(*typed_columns(raw.columns, schema), day.alias("folder_date")))
     return out
 
 
-def write_change_feed(df: DataFrame, root: str, table: str, sep: str = ",") -> None:
-    """Write change rows as ``<root>/<table>/folder_date=<day>/`` text; empty days get no folder."""
-    (df.hint("rebalance", F.col("folder_date")).write.mode("overwrite")
+def write_change_feed(df: DataFrame, root: str, table: str, sep: str = ",", day: str = "folder_date") -> None:
+    """Write change rows as ``<root>/<table>/folder_date=<day>/`` text; empty days get no folder.
+
+    Another ``day`` column than folder_date names the folders after itself.
+    """
+    (df.hint("rebalance", F.col(day)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**_WRITE_OPTIONS).option("sep", sep)
-     .partitionBy("folder_date").csv(f"{root}/{table}"))
+     .partitionBy(day).csv(f"{root}/{table}"))
 
 
 def write_snapshot(df: DataFrame, path: str, sep: str = "|") -> None:
@@ -122,11 +128,38 @@ def write_snapshot(df: DataFrame, path: str, sep: str = "|") -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("sep", sep).csv(path)
 
 
-def land_csv(spark: SparkSession, src: str, dst: str, partition: str | None = None,
-             src_sep: str = "|", dst_sep: str = ",") -> None:
-    """Copy delimited exports to comma-delimited text, keeping date folders."""
-    df = _read_text(spark, src, src_sep)
-    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("sep", dst_sep)
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.csv(dst)
+def stream_text_folders(spark: SparkSession, root: str, schema: StructType, sep: str = "|",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of ``<root>/folder_date=<day>/``, with the declared columns and ``folder_date``.
+
+    Files have a header with the columns of ``schema`` in this order, which is checked.
+    """
+    names = [f for f in schema.fieldNames() if f != "folder_date"]
+    reader = (spark.readStream.options(**_CSV_OPTIONS).option("sep", sep).option("enforceSchema", "false")
+              .schema(", ".join([*(f"{name} string" for name in names), "folder_date date"])))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fields = StructType([schema[name] for name in names])
+    return reader.csv(root).select(*typed_columns(names, fields), "folder_date")
+
+
+def reland_text(spark: SparkSession, src: str, dst: str, src_sep: str = "|", dst_sep: str = ",") -> None:
+    """Copy delimited text below ``src`` to ``dst`` with another delimiter, folder by folder.
+
+    Every value is text from end to end, so nothing is interpreted: not a number, a date or a
+    blank.  Null and empty text stay apart.
+    """
+    # A folder's name is copied as text, too.
+    raw = _read_text(spark, src, src_sep).withColumn("folder_date", F.col("folder_date").cast("string"))
+    (raw.hint("rebalance", F.col("folder_date")).write.options(**_WRITE_OPTIONS).option("sep", dst_sep)
+     .partitionBy("folder_date").csv(dst))
+
+
+def text_inventory(spark: SparkSession, path: str, text_columns: list[str], sep: str = ",") -> DataFrame:
+    """Rows, nulls and characters of text columns in each date folder of delimited text."""
+    rows = _read_text(spark, path, sep)
+    fields = [c for c in rows.columns if c != "folder_date"]
+    nulls = sum((F.col(c).isNull().cast("long") for c in fields), F.lit(0))
+    characters = sum((F.coalesce(F.length(c), F.lit(0)) for c in text_columns), F.lit(0)).cast("long")
+    return rows.groupBy(F.col("folder_date").cast("date").alias("folder_date")).agg(
+        F.count("*").alias("row_count"), F.sum(nulls).alias("null_values"), F.sum(characters).alias("text_characters"))

@@ -28,6 +28,9 @@ SOURCE_TABLES = (
     "lookup_codes",
 )
 
+# Tables that some reports and histories read besides.
+FURTHER_TABLES = ("stock_item_changes", "people")
+
 # Versioned tables and their natural key; (key, valid_from) identifies a row,
 # and rows sharing it are exact copies.
 VERSIONED_TABLES = {
@@ -49,6 +52,8 @@ ROW_IDENTITY = {
     "state_provinces": ["state_province_id", "valid_from"],
     "countries": ["country_id", "valid_from"],
     "lookup_codes": ["lookup", "code_id"],
+    "stock_item_changes": ["stock_item_id", "valid_from"],
+    "people": ["person_id"],
 }
 
 _MONEY = "decimal(18,2)"
@@ -138,7 +143,18 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("lookup", "string"), ("code_id", "bigint"), ("code_name", "string"),
         ("last_edited_by", "bigint"), ("valid_from", _TS), ("valid_to", _TS),
     ],
+    "people": [
+        ("person_id", "bigint"), ("full_name", "string"), ("preferred_name", "string"),
+        ("search_name", "string"), ("is_permitted_to_logon", "boolean"), ("logon_name", "string"),
+        ("is_external_logon_provider", "boolean"), ("is_system_user", "boolean"),
+        ("is_employee", "boolean"), ("is_salesperson", "boolean"), ("phone_number", "string"),
+        ("fax_number", "string"), ("email_address", "string"),
+    ],
 }
+SCHEMAS["stock_item_changes"] = [
+    *SCHEMAS["stock_items"], ("last_edited_by", "bigint"), ("valid_from", _TS), ("valid_to", _TS),
+    ("folder_date", "date"),
+]
 
 
 def schema_of(name: str) -> StructType:
@@ -179,7 +195,7 @@ class Sources:
         checkpoint_root(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in SOURCE_TABLES:
+        if name not in SCHEMAS:
             raise KeyError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)

@@ -1,14 +1,15 @@
-"""Source tables read from delimited-text exports instead of Parquet."""
+"""Source tables from delimited-text exports: read as they are, landed as Parquet, or copied as text."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakestar.sources.files import scan_change_feed
-from lakestar.sources.tables import Sources, schema_of
+from lakestar.sources.files import reland_text, scan_change_feed, text_inventory
+from lakestar.sources.tables import SOURCE_TABLES, Sources, schema_of
 
 
 @dataclass
@@ -28,3 +29,25 @@ class TextSources(Sources):
             rows = scan_change_feed(self.spark, self.root, name, fields, self.sep)
             self._cache[name] = rows.select(*declared.names)
         return self._cache[name]
+
+
+def land_text_tables(spark: SparkSession, text_root: str, dest: str, sep: str = ",") -> None:
+    """Parse the text exports below ``text_root`` once, and write them as typed ``<dest>/<table>.parquet``."""
+    text = TextSources(spark, text_root, sep=sep)
+    for name in SOURCE_TABLES:
+        text[name].write.parquet(f"{dest}/{name}.parquet")
+
+
+def reland_exports(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Copy the pipe-delimited exports of all tables as comma-delimited text.
+
+    Returns rows, null values and characters of text columns per table and folder, counted in
+    the copy.
+    """
+    out = None
+    for name in SOURCE_TABLES:
+        reland_text(spark, f"{src}/{name}", f"{dst}/{name}")
+        text = [f.name for f in schema_of(name) if f.dataType.typeName() == "string"]
+        counts = text_inventory(spark, f"{dst}/{name}", text).select(F.lit(name).alias("table_name"), "*")
+        out = counts if out is None else out.unionByName(counts)
+    return out

@@ -22,6 +22,7 @@ from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
 from lakestar.plans.loads import WarehouseStore
 from lakestar.plans.reports import REVENUE_TYPE, line_value
+from lakestar.sources.files import stream_text_folders
 from lakestar.sources.tables import ROW_IDENTITY, Sources, load_date, schema_of
 
 
@@ -60,12 +61,25 @@ def ingest_new_partitions(spark: SparkSession, landing: str, dest: str, checkpoi
     or with nothing new lands nothing twice and loses nothing.
     """
     for table in tables:
-        stream = read_landed(spark, landing, table, max_files_per_trigger)
-        query = (stream.writeStream.format("parquet")
-                 .option("checkpointLocation", f"{checkpoints}/{table}")
-                 .partitionBy("folder_date").trigger(availableNow=True)
-                 .start(f"{dest}/{table}"))
-        run_available(query)
+        _land_available(read_landed(spark, landing, table, max_files_per_trigger), table, dest, checkpoints)
+
+
+def ingest_new_text_folders(spark: SparkSession, landing: str, dest: str, checkpoints: str,
+                            tables=("sales_orders", "sales_order_lines"), sep: str = "|",
+                            max_files_per_trigger: int | None = None) -> None:
+    """Land newly arrived ``<landing>/<table>/folder_date=<day>/`` text as typed tables, each file once.
+
+    Like ``ingest_new_partitions``, for delimited text with a header.
+    """
+    for table in tables:
+        _mkdirs(spark, f"{landing}/{table}")
+        stream = stream_text_folders(spark, f"{landing}/{table}", schema_of(table), sep, max_files_per_trigger)
+        _land_available(stream, table, dest, checkpoints)
+
+
+def _land_available(stream: DataFrame, table: str, dest: str, checkpoints: str) -> None:
+    run_available(stream.writeStream.format("parquet").option("checkpointLocation", f"{checkpoints}/{table}")
+                  .partitionBy("folder_date").trigger(availableNow=True).start(f"{dest}/{table}"))
 
 
 def landed_counts(spark: SparkSession, dest: str,

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 
 from lakestar.session import build_session
-from lakestar.sources.tables import SOURCE_TABLES
+from lakestar.sources.tables import FURTHER_TABLES, SOURCE_TABLES
 
 
 def data_dir() -> str:
@@ -46,7 +46,7 @@ def mid_root() -> str:
 def duck_views(root: str):
     import duckdb
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, *FURTHER_TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
