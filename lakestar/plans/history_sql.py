@@ -1,10 +1,11 @@
-"""SQL statements of item and geography histories, order reports and facts of misplaced lines.
+"""SQL statements of item and geography histories, order reports, controls and facts of misplaced lines.
 
 Like those of ``sql_equivalents``, they state results plainly and run on DuckDB over views
 named after the source tables.
 """
 
 from lakestar.plans.sql_equivalents import _LOOKUPS, _RESTATED, _WAREHOUSE
+from lakestar.sources.tables import SCHEMAS
 
 _ITEM_VERSIONS = """
 iv AS (SELECT stock_item_id, color_id, outer_package_id, brand, supplier_id, lead_time_days, unit_price,
@@ -118,3 +119,63 @@ FROM missed m
 LEFT JOIN customers_scd c ON c.customer_id = m.customer_id AND m.order_date BETWEEN c.valid_from_date AND c.valid_to_date
 LEFT JOIN items i ON i.stock_item_id = m.stock_item_id
 LEFT JOIN suppliers_scd s ON s.supplier_id = i.supplier_id AND m.order_date BETWEEN s.valid_from_date AND s.valid_to_date"""
+
+RECONCILE_WAREHOUSE_WITH_SOURCES = f"""{_WAREHOUSE},
+received AS (SELECT folder_date, count(*) AS n FROM sales_order_lines GROUP BY 1),
+judged AS (SELECT l.folder_date, count(*) AS n, count(f.order_line_id) AS loaded,
+                  count(*) FILTER (WHERE f.order_line_id IS NULL AND o.order_id IS NULL) AS orphans,
+                  count(*) FILTER (WHERE f.order_line_id IS NULL AND o.folder_date <> l.folder_date) AS elsewhere,
+                  count(*) FILTER (WHERE f.order_line_id IS NULL AND o.folder_date = l.folder_date) AS unexplained,
+                  CAST(coalesce(sum(l.quantity * l.unit_price), 0) AS DECIMAL(38,2)) AS revenue,
+                  CAST(coalesce(sum(f.quantity * f.unit_price), 0) AS DECIMAL(38,2)) AS loaded_revenue
+           FROM ln l LEFT JOIN facts f ON f.order_line_id = l.order_line_id LEFT JOIN sales_orders o ON o.order_id = l.order_id
+           GROUP BY 1)
+SELECT folder_date, r.n AS rows_received, r.n - j.n AS repeated_rows, loaded AS loaded_lines, orphans AS without_order,
+       elsewhere AS other_folder, unexplained, revenue AS received_revenue, loaded_revenue
+FROM received r JOIN judged j USING (folder_date)"""
+
+
+def _changes(table: str, record_id: str, fields: list[str]) -> str:
+    values = ", ".join(f"coalesce(CAST({f} AS VARCHAR), chr(1)) AS {f}" for f in fields)
+    return f"""SELECT '{table}' AS table_name, record_id, valid_from, column_name, nullif(old_value, chr(1)) AS old_value,
+       nullif(new_value, chr(1)) AS new_value, changed_by
+FROM (SELECT *, lag(new_value) OVER (PARTITION BY record_id, column_name ORDER BY valid_from) AS old_value
+      FROM (UNPIVOT (SELECT DISTINCT {record_id} AS record_id, valid_from, last_edited_by AS changed_by, {values} FROM {table})
+            ON {', '.join(fields)} INTO NAME column_name VALUE new_value))
+WHERE old_value <> new_value"""
+
+
+RECORD_CHANGE_LOG = " UNION ALL ".join(
+    _changes(table, key, [name for name, _ in SCHEMAS[table]
+                          if name not in (key, "valid_from", "valid_to", "folder_date", "last_edited_by")])
+    for table, key in (("customer_records", "customer_id"), ("supplier_records", "supplier_id")))
+
+ORDERS_OVER_CREDIT_LIMIT = """WITH
+worth AS (SELECT order_id, sum(quantity * unit_price) AS value
+          FROM (SELECT DISTINCT order_line_id, order_id, quantity, unit_price FROM sales_order_lines) GROUP BY 1),
+o AS (SELECT o.order_id, o.customer_id, o.order_date, coalesce(w.value, 0) AS value, c.credit_limit, c.payment_days
+      FROM (SELECT *, order_date + INTERVAL 1 DAY AS tomorrow FROM sales_orders) o
+      ASOF LEFT JOIN customer_records c ON c.customer_id = o.customer_id AND o.tomorrow > c.valid_from
+      LEFT JOIN worth w ON w.order_id = o.order_id)
+SELECT o.order_id, o.customer_id, o.order_date, o.credit_limit, CAST(sum(p.value) AS DECIMAL(38,2)) AS owed
+FROM o JOIN o p ON p.customer_id = o.customer_id AND (p.order_date, p.order_id) <= (o.order_date, o.order_id)
+               AND o.order_date - p.order_date <= o.payment_days
+GROUP BY ALL HAVING sum(p.value) > o.credit_limit"""
+
+CUSTOMER_MONTHLY_SNAPSHOT = f"""{_WAREHOUSE},
+seen AS (SELECT customer_id, date_trunc('month', min(day)) AS first
+         FROM (SELECT customer_id, order_date AS day FROM sales_orders
+               UNION ALL SELECT customer_id, CAST(valid_from AS DATE) FROM customer_records) GROUP BY 1),
+months AS (SELECT customer_id, CAST(unnest(generate_series(CAST(first AS TIMESTAMP),
+             (SELECT CAST(date_trunc('month', max(order_date)) AS TIMESTAMP) FROM sales_orders), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM seen),
+sold AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, count(DISTINCT order_id) AS n,
+                coalesce(sum(quantity * unit_price), 0) AS revenue FROM fl GROUP BY 1, 2)
+SELECT m.month, m.customer_id, c.customer_key, coalesce(s.n, 0) AS order_count,
+       CAST(coalesce(s.revenue, 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce((SELECT sum(revenue) FROM sold p WHERE p.customer_id = m.customer_id AND p.month <= m.month
+                      AND p.month > m.month - INTERVAL 12 MONTH), 0) AS DECIMAL(38,2)) AS revenue_12_months,
+       CAST(date_diff('month', (SELECT max(month) FROM sold p WHERE p.customer_id = m.customer_id AND p.month <= m.month),
+                      m.month) AS INTEGER) AS months_since_order
+FROM months m LEFT JOIN sold s ON s.customer_id = m.customer_id AND s.month = m.month
+LEFT JOIN customers_scd c ON c.customer_id = m.customer_id AND last_day(m.month) BETWEEN c.valid_from_date AND c.valid_to_date"""

@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from lakestar.functions import CUTOFF, INITIAL_LOAD_DATE
 from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
+from lakestar.plans.controls import reconcile
 from lakestar.plans.warehouse import SalesWarehouse
 from lakestar.session import new_run_folder
 from lakestar.sources.tables import Sources
@@ -489,3 +490,10 @@ def catch_up_missed_facts(spark: SparkSession, root: str, warehouse: str | None
     catch_up_facts(store, missed)
     key = ["sales_order_path_date", "order_line_id"]
     return store.read("fact_sales").join(missed.select(*key), key, "left_semi").select(*facts_mod.FACT_COLUMNS)
+
+
+def reconcile_warehouse_with_sources(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the fact of all loads, and account for every order line received against it."""
+    store, built = _store(spark, warehouse), SalesWarehouse(spark, root)
+    store.write_partitions(built.fact_sales, "fact_sales", "sales_order_path_date")
+    return reconcile(built.sources, store.read("fact_sales"))

@@ -17,7 +17,7 @@ from lakestar.operators.conform import join_lookup
 from lakestar.operators.temporal import point_in_time_keys
 from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
-from lakestar.plans import histories, order_reports, quality, reports
+from lakestar.plans import controls, histories, order_reports, quality, reports
 from lakestar.session import new_run_folder
 from lakestar.sources.tables import ROW_IDENTITY, SOURCE_TABLES, Sources, distinct_rows
 from lakestar.plans.warehouse import SalesWarehouse
@@ -388,3 +388,17 @@ def sales_with_tax_by_month(spark, root):
 
 def salesperson_performance(spark, root):
     return order_reports.salesperson_performance(Sources(spark, root))
+
+
+# -- controls ------------------------------------------------------------------
+def record_change_log(spark, root):
+    return controls.change_log(Sources(spark, root), {"customer_records": "customer_id", "supplier_records": "supplier_id"})
+
+
+def orders_over_credit_limit(spark, root):
+    return controls.over_credit_limit(_wh(spark, root).dims)
+
+
+def customer_monthly_snapshot(spark, root):
+    wh = _wh(spark, root)
+    return controls.customer_months(wh.sources, wh.customers)

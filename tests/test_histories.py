@@ -8,10 +8,11 @@ import pytest
 
 from lakestar.functions import OPEN_END
 from lakestar.operators.periods import merge_equal, overlay, timeline
-from lakestar.plans import facts, history_sql, loads
+from lakestar.plans import controls, facts, history_sql, loads
 from lakestar.plans import queries as Q
 from lakestar.plans.order_reports import last_of_chain
 from lakestar.plans.warehouse import SalesWarehouse
+from lakestar.sources.tables import Sources
 from tests.helpers import assert_matches_sql, rows_of
 
 CASES = [
@@ -22,6 +23,9 @@ CASES = [
     ("stock_items_bought_together", history_sql.STOCK_ITEMS_BOUGHT_TOGETHER),
     ("sales_with_tax_by_month", history_sql.SALES_WITH_TAX_BY_MONTH),
     ("salesperson_performance", history_sql.SALESPERSON_PERFORMANCE),
+    ("record_change_log", history_sql.RECORD_CHANGE_LOG),
+    ("orders_over_credit_limit", history_sql.ORDERS_OVER_CREDIT_LIMIT),
+    ("customer_monthly_snapshot", history_sql.CUSTOMER_MONTHLY_SNAPSHOT),
 ]
 
 
@@ -45,6 +49,15 @@ def test_missed_facts_are_added_once(spark, small_root, duck_small, tmp_path):
     assert len(lines) == len(set(lines)) == with_order
 
 
+def test_every_line_is_accounted_for(spark, small_root, duck_small, tmp_path):
+    found = loads.reconcile_warehouse_with_sources(spark, small_root, str(tmp_path))
+    assert_matches_sql(found, duck_small, history_sql.RECONCILE_WAREHOUSE_WITH_SOURCES)
+    fact = loads.WarehouseStore(spark, str(tmp_path)).read("fact_sales")
+    lost = fact.agg({"order_line_id": "max"}).first()[0]
+    less = controls.reconcile(Sources(spark, small_root), fact.where(fact["order_line_id"] != lost))
+    assert less.agg({"unexplained": "sum"}).first()[0] == 1
+
+
 def test_chains_and_circles(spark):
     # A chain of 1000 links, two that join it, a circle of three with a way into it, and a self link.
     links = [(i, i + 1) for i in range(1000)] + [(2000, 500), (2001, 2000)]
