@@ -3,8 +3,8 @@
 The patterns find e-mail addresses, IP addresses, payment cards and international phone
 numbers.  What they miss, such as a phone number repeated without its prefix, is found by
 labelling every group of digits.  A group's label depends on its shape and surroundings, on
-the label of the group before it, and on that of the last group with the same digits, however
-far away.  Loopy belief propagation brings all of a document's labels into line.
+the label of the group before it, and on that of the last group with the same or nearly the
+same digits, however far away.  Loopy belief propagation brings all of a document's labels into line.
 """
 
 from __future__ import annotations
@@ -24,9 +24,13 @@ from lakestar.llm.frames import cut
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of digit groups; e-mail addresses have an @ and are left to their pattern.
 LABELS = ("none", "ip", "card", "phone")
+#: Label of a group that the patterns miss although they find its digits elsewhere in the text.
+UNSURE = -1
 #: Groups that the field is fitted on, at most, and the probability that a new span needs.
 FITTED_GROUPS, SURE = 30_000, 0.95
 FEATURES, SWEEPS = 1 << 12, 8
+#: Log odds that what the patterns find is right, and that groups with seven digits in common are alike.
+FOUND, ALIKE = 10.0, 6.0
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -83,7 +87,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def digit_groups(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, int, int, list[int]]]:
-    """(start, end, key, label, features) of each group of digits; equal digits have equal keys."""
+    """(start, end, key, label, features) of each group of digits.
+
+    Groups with the same last seven digits, or shorter ones with the same digits, have equal keys:
+    a phone number keeps these with and without its prefix.  A group that the patterns miss, but
+    whose key they find elsewhere in the text, has the label UNSURE.
+    """
     out, at = [], 0
     spans = [s for s in spans if s[0] != "email"]
     for m in _GROUP.finditer(text):
@@ -100,9 +109,11 @@ def digit_groups(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int
         features = [f"shape {shape}", f"luhn {len(digits) if len(digits) < 20 and luhn(digits) else 0}",
                     f"before {before[-1:]}" if before[-1:].isalpha() else "before",
                     f"after {text[end:end + 1].isalpha()}"]
-        out.append((start, end, zlib.crc32(digits.encode()) + (len(digits) << 32), label,
+        out.append((start, end, zlib.crc32(digits[-7:].encode()) + (min(len(digits), 7) << 32), label,
                     [zlib.crc32(f.encode()) % FEATURES for f in features]))
-    return out
+    known = {key for _, _, key, label, _ in out if label}
+    return [(start, end, key, UNSURE if not label and key in known else label, features)
+            for start, end, key, label, features in out]
 
 
 @dataclass
@@ -113,14 +124,21 @@ class Field:
     chain: np.ndarray
     skip: np.ndarray
 
-    def probabilities(self, features: np.ndarray, doc: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Marginal label probabilities of groups, given in order of document and start."""
+    def probabilities(self, features: np.ndarray, doc: np.ndarray, keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Marginal label probabilities of groups, given in order of document and start.
+
+        ``found`` are the labels by pattern, below 1 where there is none.
+        """
         scores = self.own[features].sum(1)
+        known = np.flatnonzero(found > 0)
+        scores[known, found[known]] += FOUND
         near = np.flatnonzero(doc[1:] == doc[:-1])
         order = np.lexsort((np.arange(len(doc)), keys, doc))
         same = np.flatnonzero((doc[order][1:] == doc[order][:-1]) & (keys[order][1:] == keys[order][:-1]))
         a, b = np.concatenate([near, order[same]]), np.concatenate([near + 1, order[same + 1]])
-        links = np.concatenate([np.repeat(self.chain[None], len(near), 0), np.repeat(self.skip[None], len(same), 0)])
+        # Few digits agree by chance.
+        long = (keys[order[same]] >> 32 == 7)[:, None, None] * ALIKE * np.eye(len(LABELS))
+        links = np.concatenate([np.repeat(self.chain[None], len(near), 0), self.skip + long])
         # Every link carries a message each way.
         source, target = np.concatenate([a, b]), np.concatenate([b, a])
         links = np.concatenate([links, links.transpose(0, 2, 1)])
@@ -196,7 +214,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     matched = cut(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         match, f"doc_id long, base {spans}, groups {_GROUPS}"))
 
-    single = matched.select("doc_id", F.explode("groups").alias("g")).select(
+    # Repeats that the patterns miss are what the field is for, so they are no examples of other numbers.
+    single = matched.select("doc_id", F.explode("groups").alias("g")).where(F.col("g.label") != UNSURE).select(
         "g.features", "g.label", F.xxhash64("doc_id", "g.start").alias("turn"))
     sample = [(r["features"], r["label"]) for r in single.orderBy("turn").limit(FITTED_GROUPS).collect()]
     field = fit_field(sample, _label_pairs(matched))
@@ -209,11 +228,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             if flat:
                 chances = field.probabilities(
                     np.array([g["features"] for _, g in flat]), np.array([i for i, _ in flat]),
-                    np.array([g["key"] for _, g in flat]))
+                    np.array([g["key"] for _, g in flat]), np.array([g["label"] for _, g in flat]))
                 best = chances.argmax(1)
                 for k in np.flatnonzero((best > 0) & (chances.max(1) >= SURE)).tolist():
                     i, g = flat[k]
-                    if not g["label"]:
+                    if g["label"] in (0, UNSURE):
                         added[i].append({"kind": LABELS[best[k]], "start": g["start"], "end": g["end"]})
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("base"), pa.array(added, span)],
                                              ["doc_id", "base", "added"])
@@ -222,7 +241,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _label_pairs(matched: DataFrame) -> np.ndarray:
-    """Counts of label pairs over all documents: of neighbouring groups, and of equal groups."""
+    """Counts of label pairs over all documents: of neighbouring groups, and of groups with equal keys."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, len(LABELS), len(LABELS)), np.int64)
         for batch in batches:
@@ -230,6 +249,8 @@ def _label_pairs(matched: DataFrame) -> np.ndarray:
                 last: dict[int, int] = {}
                 before = None
                 for g in groups or ():
+                    if g["label"] == UNSURE:
+                        continue
                     if before is not None:
                         counts[0, before, g["label"]] += 1
                     if g["key"] in last:

@@ -143,6 +143,21 @@ def test_field_finds_what_patterns_drop(spark):
     assert not any(r.added for i, r in found.items() if i != 9000)
 
 
+@pytest.mark.parametrize("again", ["1{area}{own}", "{area}{own}", "{area}-{own}"])
+def test_numbers_repeated_without_their_prefix(spark, again):
+    """Made-up phone numbers that every text repeats in a form the patterns miss, and order numbers."""
+    rnd, rows = random.Random(1), []
+    for i in range(600):
+        area, own = rnd.randint(200, 999), rnd.randint(2_000_000, 9_999_999)
+        rows.append((i, f"Call +1{area}{own} today. Order {rnd.randint(10_000, 99_999)} waits. Or dial "
+                        + again.format(area=area, own=own) + " at noon."))
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    for r in found:
+        assert [(a.kind, texts[r.doc_id][a.start:a.end].replace("-", "")[-7:]) for a in r.added] == [
+            ("phone", texts[r.doc_id][r.base[0].start:r.base[0].end][-7:])]
+
+
 def test_benchmark_words(spark):
     rnd = random.Random(8)
     vocabulary = [f"v{i}" for i in range(12)]
