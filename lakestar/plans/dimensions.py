@@ -40,7 +40,7 @@ DATE_COLUMNS = ["date_key", "date", "day", "week_day", "week_day_name", "month",
 # Columns kept in stored dimensions beyond the published ones: the source
 # timestamp that orders versions, and the load that issued the row.
 LINEAGE_COLUMNS = ["valid_from", "load_date"]
-# Stock items have no change feed; every item is valid from this day.
+# Initial stock items are valid from this day.
 STOCK_ITEM_VALID_FROM = dt.date(2013, 1, 1)
 # Flag of superseded versions in the type 2 views.
 CUSTOMER_INACTIVE_FLAG = "F"
