@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.llm.frames import cut
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Second-level names under which countries register domains, as in example.co.uk.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
@@ -75,7 +77,8 @@ def host_reputation(pages: DataFrame, deviations: float = 1.0) -> DataFrame:
     standard deviations below it, so a host with few labels is not judged by them alone.
     A host without labels has its domain's share; without any labels all shares are 0.
     """
-    hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    # All levels and priors are worked out from these counts, so the pages are read for them once.
+    hosts = cut(pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
     hosts = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))})
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
