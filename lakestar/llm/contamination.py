@@ -22,6 +22,8 @@ from lakestar.llm.words import LETTERS_DIGITS, shingle_hashes, slices, text_buff
 SHINGLE = 3
 #: Documents are searched through flags of this fixed number, however large the benchmark is.
 SLOTS_BITS = 22
+#: So many places of a text are compared with their surroundings at a time.
+PLACES = 1 << 16
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -29,10 +31,17 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _flags(slots: DataFrame) -> np.ndarray:
-    """Packed flags of the distinct slots in a frame's only column; of fixed size."""
-    flags = np.zeros(1 << SLOTS_BITS, bool)
-    flags[[row[0] for row in slots.distinct().collect()]] = True
-    return np.packbits(flags)
+    """Flags of the slots in a frame's only column, 64 to a number; of fixed size."""
+    packed = np.zeros(1 << SLOTS_BITS - 6, np.int64)
+    for at, bits in slots.toDF("slot").groupBy(F.expr("shiftright(slot, 6)")).agg(
+            F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))")).collect():
+        packed[at] = bits
+    return packed
+
+
+def _unpacked(flags: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return {size: np.unpackbits(packed.astype("<i8").view(np.uint8), bitorder="little").astype(bool)
+            for size, packed in flags.items()}
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,6 +61,34 @@ def _found(words: np.ndarray, first: np.ndarray, flags: np.ndarray, size: int) -
     return hashes[at], at
 
 
+def _runs(words: np.ndarray, first: np.ndarray, hashes: np.ndarray, at: np.ndarray, size: int,
+          window: int) -> Iterator[tuple[int, int, int, int, list[int]]]:
+    """(text, shingle, first place, last place, words around) of shingles found at ``at``.
+
+    Places with the same words around them and at most ``size`` words apart make one run: what
+    occurs at one occurs at all, and as no window is shorter, without gaps.  A text that repeats
+    itself therefore gives few rows, however long it is.
+    """
+    around = np.arange(1 - window, window)
+    factors = np.random.default_rng(0).integers(1 << 63, size=len(around), dtype=np.uint64) | np.uint64(1)
+    for k in range(0, len(at), PLACES):
+        own, shingles = at[k:k + PLACES], hashes[k:k + PLACES]
+        text = np.searchsorted(first, own, "right") - 1
+        places = own[:, None] + around
+        inside = (places >= first[text][:, None]) & (places < first[text + 1][:, None])
+        context = np.where(inside, words[np.clip(places, 0, len(words) - 1)], np.uint64(0))
+        # Equal surroundings have equal sums, which brings their places next to each other.
+        order = np.lexsort((own, (context * factors).sum(axis=1), text))
+        own, shingles, text, context = own[order], shingles[order], text[order], context[order]
+        gap = np.diff(own)
+        new = (np.diff(text) != 0) | (gap < 0) | (gap > size) | (context[1:] != context[:-1]).any(axis=1)
+        begin = np.flatnonzero(np.concatenate([[True], new]))
+        last = np.append(begin[1:], len(own)) - 1
+        own = own - first[text]
+        yield from zip(text[begin].tolist(), shingles[begin].view(np.int64).tolist(), own[begin].tolist(),
+                       own[last].tolist(), context[begin].view(np.int64).tolist(), strict=True)
+
+
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """(item_id, words, size, offset, shingle): every shingle of every distinct window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +130,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     listed = {size: _flags(windows.where(F.col("size") == size).select(slot)) for size in sizes}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = {size: np.unpackbits(x).astype(bool) for size, x in listed.items()}
+        flags = _unpacked(listed)
         totals = {size: np.zeros(1 << SLOTS_BITS, np.int64) for size in flags}
         for batch in batches:
             for words, first in _words(batch.column("text")):
@@ -115,37 +152,30 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     wanted = {size: _flags(rarest.where(F.col("size") == size).select(slot)) for size in sizes}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = {size: np.unpackbits(x).astype(bool) for size, x in wanted.items()}
-        around = np.arange(1 - window, window)
+        flags = _unpacked(wanted)
         for batch in batches:
             n_words, found = [], []
             for words, first in _words(batch.column("text")):
                 n_words.append(np.diff(first))
                 own: list[list[dict]] = [[] for _ in first[1:]]
                 for size, flagged in flags.items():
-                    hashes, at = _found(words, first, flagged, size)
-                    text = np.searchsorted(first, at, "right") - 1
-                    places = at[:, None] + around
-                    inside = (places >= first[text][:, None]) & (places < first[text + 1][:, None])
-                    context = np.where(inside, words[np.clip(places, 0, max(len(words) - 1, 0))], np.uint64(0)) \
-                        if len(at) else np.zeros((0, len(around)), np.uint64)
-                    for t, h, p, c in zip(text.tolist(), hashes.view(np.int64).tolist(),
-                                          (at - first[text]).tolist(), context.view(np.int64).tolist(), strict=True):
-                        own[t].append({"size": size, "shingle": h, "at": p, "context": c})
+                    for text, *place in _runs(words, first, *_found(words, first, flagged, size), size, window):
+                        own[text].append(dict(zip(("size", "shingle", "at", "upto", "context"), (size, *place),
+                                                  strict=True)))
                 found += own
             place = pa.struct([("size", pa.int32()), ("shingle", pa.int64()), ("at", pa.int32()),
-                               ("context", pa.list_(pa.int64()))])
+                               ("upto", pa.int32()), ("context", pa.list_(pa.int64()))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.concatenate([np.zeros(0, np.int64), *n_words])),
                  pa.array(found, pa.list_(place))], ["doc_id", "n_words", "places"])
 
     searched = cut(docs.mapInArrow(search, "doc_id long, n_words long, places "
-                                   "array<struct<size:int,shingle:long,at:int,context:array<long>>>"))
+                                   "array<struct<size:int,shingle:long,at:int,upto:int,context:array<long>>>"))
     places = searched.select("doc_id", F.explode("places").alias("place")).select("doc_id", "place.*")
     hits = (places.join(rarest, ["size", "shingle"])
             .where(F.expr(f"slice(context, {window} - offset, size(words)) = words"))
             .select("doc_id", "item_id", (F.col("at") - F.col("offset")).alias("start"),
-                    (F.col("at") - F.col("offset") + F.size("words")).alias("end")))
+                    (F.col("upto") - F.col("offset") + F.size("words")).alias("end")))
     covered = F.expr("""aggregate(array_sort(spans), named_struct('upto', 0, 'n', 0L), (a, s) -> named_struct(
         'upto', greatest(a.upto, s.end), 'n', a.n + greatest(0, s.end - greatest(a.upto, s.start))), a -> a.n)""")
     by_doc = (hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"),

@@ -184,6 +184,23 @@ def test_benchmark_words(spark):
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(own), len(hit), sorted(ids), bool(hit))
 
 
+@pytest.mark.parametrize("phrase", ["again", "to be", "one two three four five six seven"])
+def test_benchmark_words_in_texts_that_repeat_themselves(spark, phrase):
+    n = len(phrase.split())
+    docs = [(1, f"start {phrase} " * 3 + f"{phrase} " * (300_000 // n) + "end"), (2, f"{phrase} end"), (3, None)]
+    items = [("whole", f"{phrase} " * 12), ("short", " ".join((f"{phrase} " * 5).split()[:4]))]
+    found = {r.doc_id: r for r in contaminated_words(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                     spark.createDataFrame(items, "item_id string, text string")).collect()}
+    own, hit = docs[0][1].split(), set()
+    for item in (items[0][1].split()[:10 + k][k:] for k in range(n)), [items[1][1].split()]:
+        for window in item:
+            for k in range(len(own) - len(window) + 1):
+                if own[k:k + len(window)] == window:
+                    hit.update(range(k, k + len(window)))
+    assert found[1].n_hit == len(hit) > 299_000 and found[1]["items"] == ["short", "whole"]
+    assert found[2].n_hit == (4 if n == 7 else 0) and found[3].n_words == 0
+
+
 def test_page_lines_leave_out_what_is_no_text():
     html = """<html><head><title>T</title></head><body><header>Top</header><nav><ul><li>Menu</ul></nav>
         <div class="cookie-notice">Cookies</div><main><h1>Head&amp;line</h1><p>One <b>t</b>wo<br>three
@@ -220,6 +237,29 @@ def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines([], ["a"]) == set()
 
 
+def test_shared_lines_of_random_and_long_pages():
+    def longest(a, b):
+        row = [0] * (len(b) + 1)
+        for line in a:
+            before, row = row, [0]
+            for j, other in enumerate(b):
+                row.append(before[j] + 1 if line == other else max(before[j + 1], row[j]))
+        return row[-1]
+
+    rnd = random.Random(9)
+    for _ in range(500):
+        a, b = (rnd.choices("abcdef"[:rnd.randint(1, 6)], k=rnd.randint(0, 30)) for _ in range(2))
+        found = shared_lines(a, b)
+        rest = iter(b)
+        assert len(found) == longest(a, b) and all(a[i] in rest for i in sorted(found))
+    a = [f"line {i}" if i % 2 else f"own {i}" for i in range(20_000)]
+    b = [f"line {i}" if i % 2 else f"other {i}" for i in range(20_000)]
+    assert shared_lines(a, b) == set(range(1, 20_000, 2))
+    # Made-up pages that hold the same lines in another order.
+    rnd.shuffle(b)
+    assert 100 < len(shared_lines(a, b)) < 300
+
+
 def test_pages_lose_the_lines_of_their_template(spark):
     page = "<div>Site name</div><p>{}</p><div>All rights reserved</div>"
     rows = [(i, f"http://a.com/{i}", page.format(f"Story {i}")) for i in range(20)]
