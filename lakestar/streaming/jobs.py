@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -157,50 +157,55 @@ def stream_facts(spark: SparkSession, landing: str, source_root: str, warehouse:
                  cutoff: dt.date = CUTOFF) -> StreamingQuery:
     """Keep incremental facts complete while orders, lines and change rows land in any order.
 
-    All four feeds are streamed.  For each batch, the earliest folder that it touches is found,
-    customer and supplier versions landed from that day on are merged into the dimensions (a
-    late version moves all later keys), and then the facts of every landed folder from that day
-    on are rebuilt.  Whatever the batches, the result is that of loading all folders at once.
+    All four feeds are streamed.  Customer and supplier versions are merged into the dimensions
+    from the earliest day on which a batch brings any (a late version moves all later keys), and
+    the facts from that day on are rebuilt.  Late orders and lines rebuild the facts of their own
+    folders only.  Whatever the batches, the result is that of loading all folders at once.
     """
     store = WarehouseStore(spark, warehouse)
     conform = dims.Dimensions(Sources(spark, source_root))
     items = conform.stock_items()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        first = batch.agg(F.min(load_date())).first()[0]
-        if first is None:
+        touched = {row["versions"]: row for row in batch.groupBy("versions").agg(
+            F.min(load_date()).alias("first"), F.collect_set("folder_date").alias("days")).collect()}
+        if not touched:
             return
+        first = touched[True]["first"] if True in touched else None
         if any(store.read(dim_table) is None for dim_table, *_ in _DIMENSIONS.values()):
             # Folders that landed before any version have no facts yet.
             first = INITIAL_LOAD_DATE
-        for table in _DIMENSIONS:
-            rows = read_landed_static(spark, landing, table).where(load_date() >= F.lit(first))
-            merge_versions(rows, table, conform, store)
+        folders = F.col("folder_date").isin(touched[False]["days"] if False in touched else [])
+        if first is not None:
+            folders = folders | (F.col("folder_date") >= F.lit(first))
+            for table in _DIMENSIONS:
+                rows = read_landed_static(spark, landing, table).where(load_date() >= F.lit(first))
+                merge_versions(rows, table, conform, store)
         customers, suppliers = (store.read(dim_table) for dim_table, *_ in _DIMENSIONS.values())
         if customers is None or suppliers is None:
             return
-        facts = facts_mod.fact_sales(
-            _LandedSources(spark, landing, source_root), customers, suppliers, items,
-            max(first, cutoff + dt.timedelta(days=1)), cutoff=cutoff)
+        facts = facts_mod.fact_sales(_LandedSources(spark, landing, source_root, folders), customers, suppliers,
+                                     items, cutoff + dt.timedelta(days=1), cutoff=cutoff)
         store.write_partitions(facts, "fact_sales", "sales_order_path_date")
 
-    folders = [read_landed(spark, landing, table, max_files_per_trigger).select("folder_date")
-               for table in (*_DIMENSIONS, "sales_orders", "sales_order_lines")]
+    folders = [read_landed(spark, landing, table, max_files_per_trigger).select(
+        "folder_date", F.lit(table in _DIMENSIONS).alias("versions"))
+        for table in (*_DIMENSIONS, "sales_orders", "sales_order_lines")]
     query = (reduce(DataFrame.union, folders).writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return run_available(query)
 
 
 class _LandedSources(Sources):
-    """Sources whose order tables come from the landing folders."""
+    """Sources whose order tables come from those landing folders that fit a condition."""
 
-    def __init__(self, spark: SparkSession, landing: str, root: str):
+    def __init__(self, spark: SparkSession, landing: str, root: str, folders: Column):
         super().__init__(spark, root)
-        self.landing = landing
+        self.landing, self.folders = landing, folders
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in ("sales_orders", "sales_order_lines"):
-            return read_landed_static(self.spark, self.landing, name)
+            return read_landed_static(self.spark, self.landing, name).where(self.folders)
         return super().__getitem__(name)
 
 
