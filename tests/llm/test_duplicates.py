@@ -13,7 +13,7 @@ import pytest
 from lakestar.llm import near_duplicates as module
 from lakestar.llm.exact_duplicates import exact_duplicates
 from lakestar.llm.near_duplicates import near_duplicates
-from lakestar.llm.repeated_passages import repeated_passages
+from lakestar.llm.repeated_passages import repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string, hash string, bands int, source string"
 
@@ -122,6 +122,65 @@ def test_every_occurrence_of_a_passage_is_found(spark, batch_rows):
     assert found == {1: [(121 * i, 121 * i + 120) for i in range(12)], 2: [(1, 121)]}
 
 
+def _shared_words(texts: dict[int, str], least: int = 50) -> dict[int, tuple[set[int], set[int]]]:
+    """Words of each text in passages that another text has, and that one with a smaller id has."""
+    split = {i: words(text) for i, text in texts.items()}
+    holders = {}
+    for i, own in split.items():
+        for k in range(len(own) - least + 1):
+            holders.setdefault(hash(tuple(own[k:k + least])), set()).add(i)
+    out = {}
+    for i, own in split.items():
+        shared, again = set(), set()
+        for k in range(len(own) - least + 1):
+            others = holders[hash(tuple(own[k:k + least]))]
+            if len(others) > 1:
+                shared.update(range(k, k + least))
+            if min(others) < i:
+                again.update(range(k, k + least))
+        if shared:
+            out[i] = shared, again
+    return out
+
+
+def _found_words(frame) -> dict[int, tuple[set[int], set[int]]]:
+    return {r.doc_id: tuple({k for p in spans for k in range(p.start, p.end)} for spans in (r.passages, r.repeats))
+            for r in repeated_passages(frame).collect()}
+
+
+@pytest.mark.parametrize("batch_rows", [7, 1000])
+def test_every_shared_word_is_found(spark, batch_rows):
+    # Made-up texts: cuts of a few sources in a row, so passages overlap, nest and differ at their edges.
+    rnd = random.Random(batch_rows)
+    sources = [[f"s{n}w{k}" for k in range(200)] for n in range(4)] + [["again"] * 120, ["tick", "tock"] * 70]
+    texts = {1000: None, 1001: "", 1002: " ".join(sources[0][:49])}
+    for i in range(150):
+        own = []
+        for _ in range(rnd.randint(1, 5)):
+            source = rnd.choice(sources)
+            start = rnd.randrange(len(source) - 20)
+            own += source[start:start + rnd.randint(20, 120)] + [f"own{i}"] * rnd.randint(0, 2)
+        texts[i] = " ".join(own)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        assert _found_words(frame) == _shared_words(texts)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_every_shared_word_of_the_documents_is_found(docs, texts):
+    assert _found_words(docs) == _shared_words(texts)
+
+
+def test_repeats_leave_all_texts_but_the_first(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(7, f"é\n{passage}\tend", 1), (3, f"a {passage}", 2), (9, passage, 3), (9, None, 4), (None, passage, 5), (4, None, 6)]
+    out = without_repeats(spark.createDataFrame(rows, "doc_id int, text string, repeats int")).collect()
+    assert {tuple(r) for r in out} == {(7, "é\nend", 1), (3, f"a {passage}", 2), (9, "", 3), (None, passage, 5), (4, None, 6)}
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, exact_duplicates, repeated_passages])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
