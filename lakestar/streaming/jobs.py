@@ -22,6 +22,7 @@ from lakestar.plans import dimensions as dims
 from lakestar.plans import facts as facts_mod
 from lakestar.plans.loads import WarehouseStore
 from lakestar.plans.reports import REVENUE_TYPE, line_value
+from lakestar.session import apply_warehouse_conf
 from lakestar.sources.files import stream_text_folders
 from lakestar.sources.tables import ROW_IDENTITY, Sources, load_date, schema_of
 
@@ -252,29 +253,49 @@ def stream_daily_sales_totals(spark: SparkSession, landing: str, state: str,
                               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Per-order-date sales totals that stay right as lines and orders land in any order.
 
-    Repeated lines and orders are dropped, and each line is matched with its order by a join of
-    both streams, whichever lands first.  Each batch writes sums per order for the lines that it
-    matched (replaced on replay); ``daily_sales_totals`` adds them up.
+    Both feeds are streamed into a table of all rows seen so far.  Each batch looks at the range of
+    orders that it brings, drops repeated lines and orders, and joins the rest.  Matches that no
+    earlier batch had are written as sums per order (replaced on replay), so a line waits for its
+    order and an order for its lines; ``daily_sales_totals`` adds the sums up.
     """
+    apply_warehouse_conf(spark)
     orders = (read_landed(spark, landing, "sales_orders", max_files_per_trigger)
-              .where("order_date IS NOT NULL").select("order_id", "order_date").dropDuplicates(["order_id"]))
-    lines = (read_landed(spark, landing, "sales_order_lines", max_files_per_trigger)
-             .select("order_line_id", F.col("order_id").alias("line_order_id"),
-                     line_value().cast(REVENUE_TYPE).alias("value")).dropDuplicates(["order_line_id"]))
-    matched = lines.join(orders, F.col("line_order_id") == F.col("order_id"))
-    files = spark.sparkContext.defaultParallelism
+              .where("order_date IS NOT NULL AND order_id IS NOT NULL")
+              .selectExpr("order_id", "order_date", "CAST(NULL AS BIGINT) AS order_line_id",
+                          f"CAST(NULL AS {REVENUE_TYPE}) AS value"))
+    lines = (read_landed(spark, landing, "sales_order_lines", max_files_per_trigger).where("order_id IS NOT NULL")
+             .select("order_id", F.lit(None).cast("date").alias("order_date"), "order_line_id",
+                     line_value().cast(REVENUE_TYPE).alias("value")))
 
     def keep(batch: DataFrame, epoch_id: int) -> None:
-        (batch.groupBy("order_date", "order_id")
-         .agg(F.count(F.lit(1)).alias("line_count"), F.sum("value").cast(REVENUE_TYPE).alias("revenue"))
-         .coalesce(files).withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/orders"))
-
-    query = (matched.writeStream.outputMode("append").foreachBatch(keep)
+        _write_batch(batch, epoch_id, f"{state}/rows")
+        seen = spark.read.schema(f"order_id long, order_date date, order_line_id long, value {REVENUE_TYPE}, "
+                                 "batch_id long").parquet(f"{state}/rows")
+        first, last = seen.where(F.col("batch_id") == epoch_id).agg(F.min("order_id"), F.max("order_id")).first()
+        if first is None:
+            return
+        seen = seen.where(F.col("order_id").between(first, last))
+        # One partitioning by order serves the de-duplication of the lines and the join.
+        known_lines = (seen.where("order_date IS NULL").repartition("order_id").groupBy("order_id", "order_line_id")
+                       .agg(F.min("batch_id").alias("line_batch"), F.first("value").alias("value")))
+        known_orders = seen.where("order_date IS NOT NULL").groupBy("order_id").agg(
+            F.min("batch_id").alias("order_batch"), F.min_by("order_date", "batch_id").alias("order_date"))
+        matched = known_lines.join(known_orders, "order_id").where(F.greatest("line_batch", "order_batch") == epoch_id)
+        _write_batch(matched.groupBy("order_id", "order_date").agg(
+            F.count(F.lit(1)).alias("line_count"), F.sum("value").cast(REVENUE_TYPE).alias("revenue")),
+            epoch_id, f"{state}/orders")
+
+    query = (lines.unionByName(orders).writeStream.foreachBatch(keep)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
 
 
+def _write_batch(rows: DataFrame, epoch_id: int, dest: str) -> None:
+    """Write a batch's rows to its own folder, in place of what an interrupted run left there."""
+    (rows.withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(dest))
+
+
 def daily_sales_totals(spark: SparkSession, state: str) -> DataFrame:
     """Totals per order date over everything that the stream has matched."""
     return spark.read.parquet(f"{state}/orders").groupBy("order_date").agg(
