@@ -3,9 +3,9 @@
 Pages of a host are put in the order of their URL paths, and each is compared with the nearest
 one that is no near copy of it.  Lines that both have, in the same order, belong to the site's
 template and are deleted.
-Inside an element marked as the article, shared lines stay: copies, quotes and licence lines
-are part of the text there.  Elements that say what they are (navigation, forms, scripts,
-comments and so on) are never text.
+The outcome is then checked against an element marked as the article.  Shared lines stay inside
+of it, since copies, quotes and licence lines are part of the text there.  Elements that say what
+they are (navigation, forms, scripts, comments and so on) are never text.
 """
 
 from __future__ import annotations
@@ -237,22 +237,27 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """A page's text without the lines that it shares with its neighbour.
+def template_lines(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> set[int]:
+    """Places of the lines that a page shares with its neighbour.
 
-    A page with a marked article has its text there.  A neighbour that has all of the page's
-    lines shows nothing about the template.
+    A neighbour that has all of the page's lines shows nothing about the template.
     """
-    if any(inside for _, inside in lines):
-        return " ".join(line for line, inside in lines if inside)
-    own = [line for line, _ in lines]
-    shared = shared_lines(own, [line for line, _ in neighbour or ()])
-    if len(shared) == len(own):
-        shared = set()
-    return " ".join(line for i, line in enumerate(own) if i not in shared)
+    shared = shared_lines([line for line, _ in lines], [line for line, _ in neighbour or ()])
+    return set() if len(shared) == len(lines) else shared
 
 
-_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
+def main_text(lines: list[tuple[str, bool]], template: set[int]) -> str:
+    """A page's text without the lines of its template.
+
+    What the comparison found is checked against a marked article: its lines are text although a
+    neighbour has them too, and lines around it are none although no neighbour has them.
+    """
+    marked = any(inside for _, inside in lines)
+    return " ".join(line for i, (line, inside) in enumerate(lines) if (inside if marked else i not in template))
+
+
+_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64()),
+                     ("n_shared_lines", pa.int64())])
 _EDGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("path", pa.string()),
                     ("html", pa.string()), ("wanted", pa.bool_())])
 #: Bytes of waiting pages that a worker keeps in memory; more go to a temporary file.
@@ -269,8 +274,10 @@ class _Page(NamedTuple):
 
     def result(self, neighbours: list[_Page]) -> dict:
         nearest = max(neighbours, key=lambda other: len(os.path.commonprefix([other.path, self.path])), default=None)
-        text = main_text(self.lines, nearest and nearest.lines)
-        return {"page_id": self.page_id, "url": self.url, "text": text, "n_chars": len(text)}
+        template = template_lines(self.lines, nearest and nearest.lines)
+        text = main_text(self.lines, template)
+        return {"page_id": self.page_id, "url": self.url, "text": text, "n_chars": len(text),
+                "n_shared_lines": len(template)}
 
     def edge(self, wanted: bool) -> dict:
         return dict(zip(_EDGES.names, (*self[:5], wanted), strict=True))
@@ -331,11 +338,9 @@ def _judged(batches: Iterator[pa.RecordBatch], part: bool, edges: bool) -> Itera
         wanted = [True] * batch.num_rows if part else batch.column("wanted").to_pylist()
         for row, is_wanted in zip(rows, wanted, strict=True):
             page = _Page(*row, page_lines(row[4]))
-            if is_wanted and (not page.lines or any(inside for _, inside in page.lines)):
-                is_wanted = False
-                if not edges:
-                    yield page.result([])
             if not page.lines:
+                if is_wanted and not edges:
+                    yield page.result([])
                 continue
             own, same_host = look(page.lines), run is not None and run.host == page.host
             if not same_host or not any(near_copies(own, other) for other in run.looks):
@@ -359,8 +364,9 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
+    """(page_id, url, text, n_chars, n_shared_lines) for every row of ``pages`` (page_id, url, html).
 
+    Every page is compared with a neighbour; ``n_shared_lines`` counts the lines that both have.
     Lines are the text of block elements, white space turned into single spaces, and are
     joined by a space.  Null, empty and textless pages have an empty text.  Pages without a
     url form a host of their own.  A page whose host has no others, or near copies of it only,
@@ -372,7 +378,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     the pages at the partitions' edges.
     """
     order = "host", "path", "page_id"
-    result = "page_id long, url string, text string, n_chars long"
+    result = "page_id long, url string, text string, n_chars long, n_shared_lines long"
     ranged = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", url_host(F.col("url")).alias("host"),
                            url_path(F.col("url")).alias("path"), "html")
               .repartitionByRange(partitions(pages), *order).sortWithinPartitions(*order))

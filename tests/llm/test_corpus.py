@@ -271,6 +271,19 @@ def test_pages_lose_the_lines_of_their_template(spark):
     assert found[50].text == "" and found[51].text == "Site name Alone All rights reserved"
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_pages_with_a_marked_article_are_compared_too(spark, parts):
+    page = "<div>Site name</div><article><p>Story {}<p>Free to copy</article><div>All rights reserved</div>"
+    rows = [(i, f"http://a.com/{i}", page.format(i)) for i in range(20)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.page_id: (r.text, r.n_shared_lines) for r in found} == {i: (f"Story {i} Free to copy", 3) for i in range(20)}
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_near_copies_show_no_template(spark, parts):
     # Made-up stories of six paragraphs; each has exact copies and copies with one other paragraph.
