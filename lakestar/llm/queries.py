@@ -77,7 +77,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every page."""
-    return extract_text(read_table(spark, root, "pages"))
+    return extract_text(read_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
