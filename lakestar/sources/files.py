@@ -113,14 +113,15 @@ def scan_change_feed(spark: SparkSession, root: str, table: str, schema: StructT
     return out
 
 
-def write_change_feed(df: DataFrame, root: str, table: str, sep: str = ",", day: str = "folder_date") -> None:
+def write_change_feed(df: DataFrame, root: str, table: str, sep: str = ",", day: str = "folder_date",
+                      compression: str = "none") -> None:
     """Write change rows as ``<root>/<table>/folder_date=<day>/`` text; empty days get no folder.
 
     Another ``day`` column than folder_date names the folders after itself.
     """
     (df.hint("rebalance", F.col(day)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**_WRITE_OPTIONS).option("sep", sep)
-     .partitionBy(day).csv(f"{root}/{table}"))
+     .option("compression", compression).partitionBy(day).csv(f"{root}/{table}"))
 
 
 def write_snapshot(df: DataFrame, path: str, sep: str = "|") -> None:
@@ -143,15 +144,17 @@ def stream_text_folders(spark: SparkSession, root: str, schema: StructType, sep:
     return reader.csv(root).select(*typed_columns(names, fields), "folder_date")
 
 
-def reland_text(spark: SparkSession, src: str, dst: str, src_sep: str = "|", dst_sep: str = ",") -> None:
+def reland_text(spark: SparkSession, src: str, dst: str, src_sep: str = "|", dst_sep: str = ",",
+                compression: str = "gzip") -> None:
     """Copy delimited text below ``src`` to ``dst`` with another delimiter, folder by folder.
 
     Every value is text from end to end, so nothing is interpreted: not a number, a date or a
-    blank.  Null and empty text stay apart.
+    blank.  Null and empty text stay apart.  Rows are written where they are read, without a
+    shuffle, so a folder gets no more files than it came with.
     """
     # A folder's name is copied as text, too.
     raw = _read_text(spark, src, src_sep).withColumn("folder_date", F.col("folder_date").cast("string"))
-    (raw.hint("rebalance", F.col("folder_date")).write.options(**_WRITE_OPTIONS).option("sep", dst_sep)
+    (raw.write.options(**_WRITE_OPTIONS).option("sep", dst_sep).option("compression", compression)
      .partitionBy("folder_date").csv(dst))
 
 

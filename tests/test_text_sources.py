@@ -44,6 +44,22 @@ def test_values_survive_text_and_its_copy(spark, orders, tmp_path):
     assert sum(found.values()) == sum(len(text or "") for text in TEXTS) and len(found) == 3
 
 
+def test_text_is_copied_compressed_and_without_a_shuffle(spark, orders, tmp_path):
+    write_change_feed(orders.withColumn("comments", F.repeat(F.lit("the same words "), 2000)), str(tmp_path / "pipes"), "sales_orders", "|")
+    spark.sparkContext.setJobGroup("copy", "copy text")
+    reland_text(spark, str(tmp_path / "pipes/sales_orders"), str(tmp_path / "commas/sales_orders"))
+    spark.sparkContext.setJobGroup("other", "other work")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("copy")]
+    # A shuffle would put another stage before the one that writes.
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+
+    def size(folder: str) -> int:
+        return sum(f.stat().st_size for f in (tmp_path / folder).rglob("part-*"))
+
+    assert 0 < size("commas") < size("pipes") / 10
+
+
 def test_text_folders_land_once(spark, orders, tmp_path):
     def run() -> list[tuple]:
         ingest_new_text_folders(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "progress"), ("sales_orders",))
